@@ -299,3 +299,32 @@ DQ_COMPARISON_PIVOT_SQL = (
     + ") SELECT dimension, " + ", ".join(
         f"max(score) FILTER (WHERE table_name = '{t}') AS {t}" for t in TABLES)
     + " FROM s GROUP BY dimension")
+
+
+LINE_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price",
+                "freight_value", "ingested_at")
+
+
+def quarantine_invalid_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate lines against parents and value rules; write passed lines and
+    the quarantine (with sorted reasons) and return the quarantine."""
+    flagged = flag_line_rules(read_export(spark, base_dir, "order_lines"),
+                              read_export(spark, base_dir, "shop_orders"),
+                              read_export(spark, base_dir, "products"),
+                              read_export(spark, base_dir, "merchants"))
+    out = out_dir or run_folder(spark, "line_validation")
+    bad = F.size("reasons") > 0
+    write_table(flagged.where(~bad).select(*LINE_COLUMNS), f"{out}/passed")
+    write_table(flagged.where(bad).select(*LINE_COLUMNS, "reasons"), f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+QUARANTINE_INVALID_LINES_SQL = f"""
+SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value, ingested_at,
+       list_filter([CASE WHEN bad_order THEN 'bad_order' END, CASE WHEN bad_product THEN 'bad_product' END,
+                    CASE WHEN bad_seller THEN 'bad_seller' END, CASE WHEN bad_limit THEN 'bad_limit' END,
+                    CASE WHEN bad_price THEN 'bad_price' END, CASE WHEN bad_freight THEN 'bad_freight' END],
+                   lambda x: x IS NOT NULL) AS reasons
+FROM ({_LINE_BASE})
+WHERE bad_order OR bad_product OR bad_seller OR bad_limit OR bad_price OR bad_freight
+"""
