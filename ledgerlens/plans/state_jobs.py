@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import parse_timestamp_text
 from ledgerlens.operators.state import latest_per_key
-from ledgerlens.plans.typed import ORDER_COLUMNS
+from ledgerlens.plans.typed import CURRENT_ORDERS_SQL, ORDER_COLUMNS
 from ledgerlens.session import run_folder
 from ledgerlens.sources.marketplace import ORDER_DATE_COLUMNS, SCHEMAS, read_export, write_table
 
@@ -87,3 +87,7 @@ def upsert_order_state(spark: SparkSession, base_dir: str, out_dir: str | None =
         merge_batch(spark, target, part)
     merge_batch(spark, target, parts[0])
     return typed_state(read_target(spark, target))
+
+
+# Reference SQL (DuckDB): the merged target equals the current order state.
+UPSERT_ORDER_STATE_SQL = CURRENT_ORDERS_SQL

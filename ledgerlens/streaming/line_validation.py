@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.plans.table_quality import flag_line_rules
+from ledgerlens.plans.table_quality import QUARANTINE_INVALID_LINES_SQL, flag_line_rules
 from ledgerlens.session import run_folder
 from ledgerlens.sources.marketplace import SCHEMAS, read_export
 from ledgerlens.streaming.common import run_until_drained, split_writer, stream_export
@@ -41,3 +41,7 @@ def line_validation_stream(spark: SparkSession, base_dir: str, out_dir: str | No
     out = out_dir or run_folder(spark, "line_validation_stream")
     run_until_drained(start(spark, base_dir, base_dir, f"{out}/out", f"{out}/_checkpoint", "order_lines.parquet"))
     return read_sink(spark, f"{out}/out", "quarantine")
+
+
+# Reference SQL (DuckDB): the drained quarantine equals the batch quarantine.
+LINE_VALIDATION_STREAM_SQL = QUARANTINE_INVALID_LINES_SQL

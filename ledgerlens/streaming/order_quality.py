@@ -61,3 +61,7 @@ def order_quality_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     card = scorecard_from_sink(spark, f"{out}/keys").select("table_name", "dimension", "score", "issues", "status")
     write_table(card, f"{out}/scorecard")
     return spark.read.parquet(f"{out}/scorecard")
+
+
+# Reference SQL (DuckDB): the drained scorecard equals the batch scorecard.
+ORDER_QUALITY_STREAM_SQL = f"SELECT table_name, dimension, score, issues, status FROM ({OQ.DQ_SCORECARD_SQL})"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.plans.state_jobs import ORDER_KEY, ORDER_RANK, typed_state
-from ledgerlens.plans.typed import ORDER_COLUMNS
+from ledgerlens.plans.typed import CURRENT_ORDERS_SQL, ORDER_COLUMNS
 from ledgerlens.operators.state import latest_per_key
 from ledgerlens.session import run_folder
 from ledgerlens.streaming.common import batch_writer, run_until_drained, stream_export
@@ -44,3 +44,7 @@ def latest_order_state_stream(spark: SparkSession, base_dir: str, out_dir: str |
     out = out_dir or run_folder(spark, "order_state_stream")
     run_until_drained(start(spark, base_dir, f"{out}/emitted", f"{out}/_checkpoint", "shop_orders.parquet"))
     return current_state(spark, f"{out}/emitted")
+
+
+# Reference SQL (DuckDB): the drained stream equals the batch current state.
+LATEST_ORDER_STATE_STREAM_SQL = CURRENT_ORDERS_SQL
