@@ -20,7 +20,7 @@ from ledgerlens.operators import audit as A
 from ledgerlens.operators import cascade as K
 from ledgerlens.operators import cleaning as C
 from ledgerlens.plans.typed import CURRENT_ORDERS_SQL, TYPED_LINES_SQL, latest_orders, typed_lines
-from ledgerlens.session import run_folder
+from ledgerlens.session import cut_lineage, run_folder
 from ledgerlens.sources.marketplace import ORDER_DATE_COLUMNS, read_export, write_table
 
 BLOCKLIST = ("07013344", "vendas@pecas-exemplo.invalid")
@@ -262,7 +262,9 @@ def audit_summary(spark: SparkSession, base_dir: str, logged_at: dt.datetime | N
 # --- cascades -------------------------------------------------------------------
 
 def _tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    return {"shop_orders": latest_orders(spark, base_dir), "order_lines": typed_lines(spark, base_dir),
+    """Cascade inputs; the current orders (an aggregate read several times by
+    each cascade) are materialised once."""
+    return {"shop_orders": cut_lineage(latest_orders(spark, base_dir)), "order_lines": typed_lines(spark, base_dir),
             "products": read_export(spark, base_dir, "products"),
             "shoppers": read_export(spark, base_dir, "shoppers"),
             "merchants": read_export(spark, base_dir, "merchants")}
@@ -300,7 +302,7 @@ def cascade_rare_category(spark: SparkSession, base_dir: str, out_dir: str | Non
                           logged_at: dt.datetime | None = None) -> DataFrame:
     t = _tables(spark, base_dir)
     lookup = read_export(spark, base_dir, "category_names")
-    doomed = one_off_products(repaired_products(t["products"], lookup), lookup)
+    doomed = cut_lineage(one_off_products(repaired_products(t["products"], lookup), lookup))
     products, gone_products = K.split_by_keys(t["products"], "product_id", doomed, "product_id")
     lines, gone_lines = K.split_by_keys(t["order_lines"], "product_id", doomed, "product_id")
     orders, gone_orders = K.split_childless(t["shop_orders"], "order_id", lines, "order_id") \
@@ -378,7 +380,7 @@ def incomplete_orders(orders: DataFrame) -> DataFrame:
 def cascade_incomplete_rows(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                             logged_at: dt.datetime | None = None) -> DataFrame:
     t = _tables(spark, base_dir)
-    imputed = imputed_orders(t["shop_orders"])
+    imputed = cut_lineage(imputed_orders(t["shop_orders"]))
     orders = complete_orders(imputed)
     lines = K.keep_keys(t["order_lines"], "order_id", orders, "order_id")
     gone_lines = K.drop_keys(t["order_lines"], "order_id", orders, "order_id")

@@ -35,7 +35,7 @@ from ledgerlens.operators import outliers as O
 from ledgerlens.plans import cleaning_jobs as CJ
 from ledgerlens.plans import outlier_jobs as OJ
 from ledgerlens.plans.typed import latest_orders, typed_lines
-from ledgerlens.session import run_folder
+from ledgerlens.session import cut_lineage, run_folder
 from ledgerlens.sources.marketplace import ORDER_DATE_COLUMNS, read_export, write_table
 
 LABEL = CJ.LABEL
@@ -44,7 +44,7 @@ LABEL = CJ.LABEL
 def category_stage(products: DataFrame, lookup: DataFrame, lines: DataFrame, orders: DataFrame,
                    at: dt.datetime) -> dict:
     """Fuzzy repair, promotion and one-off deletion; returns the new tables and audit parts."""
-    rep = CJ.repaired_products(products, lookup)
+    rep = cut_lineage(CJ.repaired_products(products, lookup))
     counts = CJ.unknown_label_counts(rep, lookup)
     extended = CJ.extended_lookup(lookup, counts)
     doomed = CJ.one_off_products(rep, lookup)
@@ -88,7 +88,7 @@ def repair_categories_stage(spark: SparkSession, base_dir: str, out_dir: str | N
 
 def order_stage(orders: DataFrame, lines: DataFrame, at: dt.datetime) -> dict:
     """Impute by status, drop still-incomplete orders (and their lines), repair chronology."""
-    imputed = CJ.imputed_orders(orders)
+    imputed = cut_lineage(CJ.imputed_orders(orders))
     complete = CJ.complete_orders(imputed)
     gone = CJ.incomplete_orders(imputed)
     kept_lines = K.keep_keys(lines, "order_id", complete, "order_id")

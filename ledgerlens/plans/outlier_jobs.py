@@ -232,3 +232,18 @@ SELECT product_id, seller_id, CASE WHEN sp > 0 THEN (xp - up) / sp ELSE 0.0 END
        CASE WHEN sf > 0 THEN (xf - uf) / sf ELSE 0.0 END AS z_freight
 FROM g, s
 """
+
+
+LOF_NEIGHBOURS = 20
+LOF_SHARE = 0.05
+
+
+def outliers_lof(spark: SparkSession, base_dir: str, k: int = LOF_NEIGHBOURS, share: float = LOF_SHARE) -> DataFrame:
+    """Local outlier factor of every line over standardised price and freight;
+    flags lof above the (1 - share) percentile of all rows' lof."""
+    from ledgerlens.operators.lof import lof_scores
+    feats, names, _ = standardized_measures(typed_lines(spark, base_dir))
+    scores = lof_scores(feats.select(*names), names[0], names[1], k)
+    scored = feats.join(scores, names).select(*ID_COLUMNS, "lof")
+    cut = scored.agg(F.percentile("lof", 1.0 - share).alias("c")).first()["c"]
+    return scored.withColumn("flagged", F.col("lof") > F.lit(cut))

@@ -24,10 +24,11 @@ RECOMMENDED_CONF = {
 
 
 def build_local_session(app_name: str = "ledgerlens", cores: int | str = "*",
-                        shuffle_partitions: int = 8) -> SparkSession:
+                        shuffle_partitions: int = 8, driver_memory: str = "8g") -> SparkSession:
     """A local session with the settings the library is tuned for (tests, benchmarks)."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", driver_memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
@@ -60,3 +61,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` under the shared folder."""
     return os.path.join(checkpoint_root(spark), "ledgerlens", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return a frame
+    reading it back, so later stages (and recovery from a lost executor)
+    start from those files instead of recomputing the whole plan."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

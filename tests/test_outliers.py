@@ -91,3 +91,33 @@ def test_consensus_law(spark):
             assert not r.outlier
     card = {r.method: r for r in OJ.outliers_scorecard(spark, base).collect()}
     assert card["Combined"].flagged == sum(r.outlier for r in rows)
+
+
+def _brute_lof(points, k):
+    import numpy as np
+    X = np.array(points)
+    D = np.sqrt(((X[:, None, :] - X[None, :, :]) ** 2).sum(-1))
+    np.fill_diagonal(D, np.inf)
+    kd = np.sort(D, axis=1)[:, k - 1]
+    neigh = [np.flatnonzero(D[i] <= kd[i]) for i in range(len(X))]
+    lrd = np.array([1 / (1e-10 + np.mean(np.maximum(kd[nb], D[i, nb]))) for i, nb in enumerate(neigh)])
+    return [float(np.mean(lrd[nb]) / lrd[i]) for i, nb in enumerate(neigh)]
+
+
+def test_lof_matches_brute_force_with_repeats(spark):
+    import numpy as np
+    from ledgerlens.operators.lof import lof_scores
+    rng = np.random.default_rng(7)
+    pts = np.round(np.concatenate([rng.normal(0, 1, (200, 2)), rng.normal(5, 0.2, (30, 2)), [[15, -3]]]), 1)
+    pts = np.concatenate([pts, pts[:25]]).tolist()
+    df = spark.createDataFrame([tuple(p) for p in pts], "x double, y double")
+    got = {(r.x, r.y): r.lof for r in lof_scores(df, "x", "y", 20).collect()}
+    for p, want in zip(pts, _brute_lof(pts, 20)):
+        assert math.isclose(got[tuple(p)], want, rel_tol=1e-9)
+
+
+def test_lof_job_flags_top_five_percent(spark):
+    rows = OJ.outliers_lof(spark, data_dir("odd")).collect()
+    share = sum(r.flagged for r in rows) / len(rows)
+    assert 0.0 < share <= 0.05 + 1e-9
+    assert len(rows) == OJ.typed_lines(spark, data_dir("odd")).count()
