@@ -3,9 +3,12 @@
 A text is stripped of surrounding white space and parsed first as
 ``yyyy-MM-dd HH:mm:ss``, then as ``MM/dd/yyyy HH:mm``.  Text of neither shape, or
 naming an impossible date (month 13, 30 February, year 0000, second 60), gives
-null.  The fields are built with ``try_make_timestamp_ntz`` so the result never
-depends on the session time zone (``try_to_timestamp`` would shift wall-clock
-times that fall into a daylight-saving gap).
+null.  After a shape check the second form is rearranged into the first with
+one regular-expression replacement, and the text is cast to
+``timestamp_ntz`` with ``try_cast``; the result never depends on the session
+time zone (``try_to_timestamp`` would shift wall-clock times that fall into a
+daylight-saving gap) and the expression stays small enough for whole-stage
+code generation.
 """
 
 from __future__ import annotations
@@ -16,28 +19,16 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import col_of, sql_strip, strip_ws
 
 ISO_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-US_SHAPE = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"
+US_SHAPE = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
+US_TO_ISO = "$3-$1-$2 $4:$5:00"
 OUTPUT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def parse_timestamp_text(c: Column | str) -> Column:
     """Zone-free timestamp parsed from text, or null."""
     t = strip_ws(col_of(c))
-    iso = t.rlike(ISO_SHAPE)
-    us = t.rlike(US_SHAPE)
-    parts = F.split(t, "[-/ :]")
-
-    def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).try_cast("int")
-
-    year = F.when(iso, part(1)).when(us, part(3))
-    month = F.when(iso, part(2)).when(us, part(1))
-    day = F.when(iso, part(3)).when(us, part(2))
-    hour = F.when(iso | us, part(4))
-    minute = F.when(iso | us, part(5))
-    second = F.when(iso, part(6)).when(us, F.lit(0))
-    valid = (iso | us) & (year >= 1) & (second < 60)
-    return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+    iso = F.when(t.rlike(ISO_SHAPE), t).when(t.rlike(US_SHAPE), F.regexp_replace(t, US_SHAPE, US_TO_ISO))
+    return F.when(~iso.startswith("0000"), iso.try_cast("timestamp_ntz"))
 
 
 def is_unparseable_text(c: Column | str) -> Column:
