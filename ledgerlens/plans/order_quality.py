@@ -49,10 +49,15 @@ def _stale_future(min_year: int = MIN_YEAR, max_year: int = MAX_YEAR) -> tuple[C
     return F.coalesce(year < min_year, F.lit(False)), F.coalesce(year > max_year, F.lit(False))
 
 
+def _unparseable(c: str) -> Column:
+    """Present, non-empty text whose typed column is null."""
+    return F.col(c).isNotNull() & (F.col(c) != "") & F.col(TYPED + c).isNull()
+
+
 def _invalid() -> Column:
     cid = F.col("customer_id")
     bad_customer = cid.isNotNull() & ((cid == "") | ~F.col("customer_known"))
-    return bad_customer | any_of([is_unparseable_text(c) for c in ORDER_DATE_COLUMNS])
+    return bad_customer | any_of([_unparseable(c) for c in ORDER_DATE_COLUMNS])
 
 
 def _with_row_rules(raw: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -160,7 +165,7 @@ def dq_audit_findings(spark: SparkSession, base_dir: str) -> DataFrame:
                                F.count_if(cid.isNotNull() & ((cid == "") | ~F.col("customer_known")))
                                .alias("issues")))
     per_column += [F.struct(F.lit(Q.VALIDITY).alias("dimension"), F.lit(c).alias("column_name"),
-                            F.count_if(is_unparseable_text(c)).alias("issues")) for c in ORDER_DATE_COLUMNS]
+                            F.count_if(_unparseable(c)).alias("issues")) for c in ORDER_DATE_COLUMNS]
     column_counts = flagged.agg(F.array(*per_column).alias("a")).select(F.inline("a"))
     card = order_scorecard(orders, shoppers)
     whole = (card.where(F.col("dimension").isin(Q.UNIQUENESS, Q.CONSISTENCY, Q.TIMELINESS))
