@@ -1,61 +1,57 @@
 """Keyed merges of order export batches into a current-state table.
 
-The target is a series of versions under one folder (``version=N``); merging a
-batch reads the newest complete version, keeps per order the greatest row by
-(ingested_at, status, other columns) and writes the next version.  Because
-that reduction is a maximum, a batch applied twice, or batches applied in any
-order, give the same final table.
+The target is a Parquet table partitioned by ``version``; merging a batch reads
+the newest version, keeps per order the greatest row by (ingested_at, status,
+other columns) and appends the result as the next version (older versions
+stay readable).  Because that reduction is a maximum, a batch applied twice,
+or batches applied in any order, give the same final table.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.functions.dates import parse_timestamp_text
 from ledgerlens.operators.state import latest_per_key
 from ledgerlens.plans.typed import CURRENT_ORDERS_SQL, ORDER_COLUMNS
 from ledgerlens.session import run_folder
-from ledgerlens.sources.marketplace import ORDER_DATE_COLUMNS, SCHEMAS, read_export, write_table
+from ledgerlens.sources.marketplace import ORDER_DATE_COLUMNS, SCHEMAS, read_export
 
 ORDER_KEY = ["order_id"]
 ORDER_RANK = ["ingested_at", "order_status"]
+VERSIONED_SCHEMA = T.StructType(list(SCHEMAS["shop_orders"].fields) + [T.StructField("version", T.LongType())])
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def _versions(spark: SparkSession, target: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(VERSIONED_SCHEMA).parquet(target)
+    except AnalysisException:
+        return None
 
 
-def versions(spark: SparkSession, target: str) -> list[int]:
-    """Complete versions (with a success marker) of a target table, ascending."""
-    fs, root = _fs(spark, target)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def newest_version(spark: SparkSession, target: str) -> int | None:
+    table = _versions(spark, target)
+    return None if table is None else table.agg(F.max("version")).first()[0]
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
-    """The newest complete version of the target (raw text columns)."""
-    done = versions(spark, target)
-    if not done:
+    """The newest version of the target (raw text columns)."""
+    newest = newest_version(spark, target)
+    if newest is None:
         return spark.createDataFrame([], SCHEMAS["shop_orders"]).select(*ORDER_COLUMNS)
-    return spark.read.schema(SCHEMAS["shop_orders"]).parquet(f"{target}/version={done[-1]}").select(*ORDER_COLUMNS)
+    return _versions(spark, target).where(F.col("version") == newest).select(*ORDER_COLUMNS)
 
 
 def merge_batch(spark: SparkSession, target: str, batch: DataFrame) -> int:
     """Merge one batch of raw order rows into the target; returns the new version."""
-    current = read_target(spark, target)
-    merged = latest_per_key(current.unionByName(batch.select(*ORDER_COLUMNS)), ORDER_KEY, ORDER_RANK)
-    done = versions(spark, target)
-    nxt = (done[-1] + 1) if done else 0
-    write_table(merged, f"{target}/version={nxt}")
+    newest = newest_version(spark, target)
+    merged = latest_per_key(read_target(spark, target).unionByName(batch.select(*ORDER_COLUMNS)),
+                            ORDER_KEY, ORDER_RANK)
+    nxt = 0 if newest is None else newest + 1
+    merged.withColumn("version", F.lit(nxt).cast("long")).write.mode("append").partitionBy("version").parquet(target)
     return nxt
 
 
