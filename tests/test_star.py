@@ -44,3 +44,33 @@ def test_build_star_schema_writes_everything(spark, tmp_path):
     cat = spark.read.parquet(out + "/dim_category")
     assert fact.join(cat.withColumnRenamed("id", "id_category"), "id_category", "left_anti").count() == 0
     assert fact.groupBy(*SJ.GRAIN).count().where("count > 1").count() == 0
+
+
+def test_star_constraints(spark):
+    rows = {(r.table_name, r.constraint_name): r.violations
+            for r in SJ.validate_star_constraints(spark, data_dir("odd")).collect()}
+    for key, v in rows.items():
+        table, constraint = key
+        if constraint == "pk" or constraint.startswith("fk:") or constraint.startswith("unique:ts"):
+            assert v == 0, key
+        if table == "fact" and constraint.startswith("not_null:id"):
+            assert v == 0, key
+    assert ("fact", "fk:id_purchase") in rows
+
+
+def test_star_constraints_find_planted_violations(spark):
+    # made-up star: a repeated dimension id and a fact id without a dimension row
+    times = spark.createDataFrame([(d, None, 100000, 1, 2017) for d, _ in SJ.TIME_DIMENSIONS] +
+                                  [("purchase", None, 100000, 1, 2017)],
+                                  "dimension string, ts timestamp_ntz, id int, month int, year int")
+    geo = spark.createDataFrame([("customer", "a", "SP", 200000), ("seller", "b", "SP", 300000)],
+                                "role string, city string, state string, id int")
+    cat = spark.createDataFrame([(1000, "x", "x")], "id int, product_category_name string, product_category_name_english string")
+    fact = spark.createDataFrame([(1000, 200000, 300000, 100000, 100000, 100000, 100000, 100001, 1, 1.0, 1.0)],
+                                 ", ".join(f"{c} int" for c in SJ.FACT_IDS) + ", order_item_id int, price double, freight_value double")
+    rows = {(r.table_name, r.constraint_name): r.violations
+            for r in SJ.star_constraint_violations(times, geo, cat, fact).collect()}
+    assert rows[("dim_time_purchase", "pk")] == 2
+    assert rows[("dim_time_purchase", "not_null:ts")] == 2
+    assert rows[("fact", "fk:id_delivered")] == 1
+    assert rows[("fact", "fk:id_purchase")] == 0
