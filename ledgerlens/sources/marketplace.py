@@ -73,8 +73,14 @@ FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
 
 TABLES = tuple(SCHEMAS)
 
-# Text tokens that the CSV reader treats as missing.
+# Text token that CSV files use for a missing value.
 CSV_NULL_TOKEN = "NA"
+# CSV settings shared by reader and writer: a header, the null token, full
+# timestamp precision, and no trimming of leading or trailing white space
+# (padded values are data).
+CSV_OPTIONS = {"header": True, "nullValue": CSV_NULL_TOKEN,
+               "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def export_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -92,8 +98,7 @@ def read_export(spark: SparkSession, base_dir: str, name: str, fmt: str = "parqu
     if fmt == "parquet":
         return reader.parquet(export_path(base_dir, name, fmt))
     if fmt == "csv":
-        return reader.options(header=True, nullValue=CSV_NULL_TOKEN, encoding="UTF-8",
-                              timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+        return reader.options(**CSV_OPTIONS, encoding="UTF-8", multiLine=True,
                               mode="PERMISSIVE").csv(export_path(base_dir, name, fmt))
     raise ValueError(f"unsupported format {fmt!r}")
 
@@ -112,7 +117,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
-        writer.options(header=True, nullValue=CSV_NULL_TOKEN).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return path
