@@ -1,4 +1,3 @@
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import order_quality as OQ
