@@ -28,7 +28,9 @@ def run_time(value: dt.datetime | None = None) -> dt.datetime:
 
 
 def _logged(at: dt.datetime) -> Column:
-    return F.lit(at).cast("timestamp_ntz")
+    """The run time as a zone-free literal (built from text, so the session
+    time zone cannot shift it)."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def changed_cells(df: DataFrame, step: str, column: str, key: Column | str, before: Column | str,
