@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import forest as IF
 from ledgerlens.operators import outliers as O
 from ledgerlens.plans.typed import TYPED_LINES_SQL, typed_lines
+from ledgerlens.session import cut_lineage
 from ledgerlens.sources.marketplace import read_export
 
 MEASURES = ("price", "freight_value")
@@ -244,6 +245,8 @@ def outliers_lof(spark: SparkSession, base_dir: str, k: int = LOF_NEIGHBOURS, sh
     from ledgerlens.operators.lof import lof_scores
     feats, names, _ = standardized_measures(typed_lines(spark, base_dir))
     scores = lof_scores(feats.select(*names), names[0], names[1], k)
-    scored = feats.join(scores, names).select(*ID_COLUMNS, "lof")
+    # Materialised once: floating sums may differ in the last bit between two
+    # evaluations, and the cut and the flags must see the same values.
+    scored = cut_lineage(feats.join(scores, names).select(*ID_COLUMNS, "lof"))
     cut = scored.agg(F.percentile("lof", 1.0 - share).alias("c")).first()["c"]
     return scored.withColumn("flagged", F.col("lof") > F.lit(cut))

@@ -119,5 +119,6 @@ def test_lof_matches_brute_force_with_repeats(spark):
 def test_lof_job_flags_top_five_percent(spark):
     rows = OJ.outliers_lof(spark, data_dir("odd")).collect()
     share = sum(r.flagged for r in rows) / len(rows)
-    assert 0.0 < share <= 0.05 + 1e-9
+    # strictly above the interpolated 95th percentile: at most 5 % plus one row
+    assert 0.0 < share <= 0.05 + 1.0 / len(rows)
     assert len(rows) == OJ.typed_lines(spark, data_dir("odd")).count()
