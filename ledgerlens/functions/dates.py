@@ -51,7 +51,7 @@ def from_epoch_seconds(c: Column | str) -> Column:
 
 
 def sql_parse_ts(expr: str) -> str:
-    """DuckDB spelling of ``parse_timestamp_text`` for reference SQL."""
+    """DuckDB spelling of ``parse_timestamp_text`` for expected-result SQL."""
     t = sql_strip(expr)
     return (f"(CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
             f"AND substr({t}, 1, 4) <> '0000' THEN try_strptime({t}, '%Y-%m-%d %H:%M:%S') "

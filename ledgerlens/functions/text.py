@@ -29,7 +29,7 @@ STATE_CODES = ("AC", "AL", "AM", "AP", "BA", "CE", "DF", "ES", "GO", "MA", "MG",
 
 
 def sql_strip(expr: str) -> str:
-    """DuckDB spelling of ``strip_ws`` for reference SQL."""
+    """DuckDB spelling of ``strip_ws`` for expected-result SQL."""
     return f"trim({expr}, '{WHITE_SPACE}')"
 
 

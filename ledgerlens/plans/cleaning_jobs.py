@@ -402,7 +402,7 @@ def cascade_null_category(spark: SparkSession, base_dir: str, out_dir: str | Non
                    dict(zip(names, (gone_products, gone_lines, gone_orders))), out_dir, logged_at)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- expected-result SQL (DuckDB) ---------------------------------------------------
 
 def _sql_title(expr: str) -> str:
     return (f"CASE WHEN {expr} IS NOT NULL THEN array_to_string(list_transform(regexp_extract_all({expr}, '\\pL+|\\PL+'), "

@@ -253,7 +253,7 @@ def clean_marketplace(spark: SparkSession, base_dir: str, out_dir: str | None =
     return K.report(before, written)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- expected-result SQL (DuckDB) ---------------------------------------------------
 
 CLEAN_ORDERS_STAGE_SQL = f"""
 WITH c AS (SELECT * FROM ({CJ.IMPUTED_ORDERS_SQL}) WHERE {' AND '.join(f'{x} IS NOT NULL' for x in CJ.ORDER_FIELDS)})

@@ -261,7 +261,7 @@ def dq_validity_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     return long.where(F.col("invalid") > 0)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- expected-result SQL (DuckDB) -------------------------------------------------
 
 _T = {c: sql_parse_ts(c) for c in ORDER_DATE_COLUMNS}
 _TYPED_SELECT = ", ".join(f"{_T[c]} AS t_{c}" for c in ORDER_DATE_COLUMNS)

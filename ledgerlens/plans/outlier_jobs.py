@@ -158,7 +158,7 @@ def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return z.select("product_id", "seller_id", "z_price", "z_freight")
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- expected-result SQL (DuckDB) ---------------------------------------------------
 
 _L = f"({TYPED_LINES_SQL})"
 

@@ -85,5 +85,5 @@ def upsert_order_state(spark: SparkSession, base_dir: str, out_dir: str | None =
     return typed_state(read_target(spark, target))
 
 
-# Reference SQL (DuckDB): the merged target equals the current order state.
+# Expected-result SQL (DuckDB): the merged target equals the current order state.
 UPSERT_ORDER_STATE_SQL = CURRENT_ORDERS_SQL

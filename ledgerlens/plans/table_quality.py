@@ -185,7 +185,7 @@ def dq_comparison_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.comparison_pivot(all_scorecards(spark, base_dir), TABLES)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- expected-result SQL (DuckDB) ---------------------------------------------------
 
 _STATES = ", ".join(f"'{s}'" for s in STATE_CODES)
 

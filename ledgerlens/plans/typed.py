@@ -72,7 +72,7 @@ def latest_order_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_orders(spark, base_dir)
 
 
-# Reference SQL (DuckDB) over views named after the exports.
+# Expected-result SQL (DuckDB) over views named after the exports.
 _DATES_TYPED_SQL = ", ".join(f"{sql_parse_ts(c)} AS {c}" for c in ORDER_DATE_COLUMNS)
 _FAILURES_SQL = " + ".join(
     f"(CASE WHEN {c} IS NOT NULL AND {c} <> '' AND {sql_parse_ts(c)} IS NULL THEN 1 ELSE 0 END)"

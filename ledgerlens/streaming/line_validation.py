@@ -43,5 +43,5 @@ def line_validation_stream(spark: SparkSession, base_dir: str, out_dir: str | No
     return read_sink(spark, f"{out}/out", "quarantine")
 
 
-# Reference SQL (DuckDB): the drained quarantine equals the batch quarantine.
+# Expected-result SQL (DuckDB): the drained quarantine equals the batch quarantine.
 LINE_VALIDATION_STREAM_SQL = QUARANTINE_INVALID_LINES_SQL

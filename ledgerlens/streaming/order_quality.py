@@ -63,5 +63,5 @@ def order_quality_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out}/scorecard")
 
 
-# Reference SQL (DuckDB): the drained scorecard equals the batch scorecard.
+# Expected-result SQL (DuckDB): the drained scorecard equals the batch scorecard.
 ORDER_QUALITY_STREAM_SQL = f"SELECT table_name, dimension, score, issues, status FROM ({OQ.DQ_SCORECARD_SQL})"

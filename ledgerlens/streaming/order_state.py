@@ -46,5 +46,5 @@ def latest_order_state_stream(spark: SparkSession, base_dir: str, out_dir: str |
     return current_state(spark, f"{out}/emitted")
 
 
-# Reference SQL (DuckDB): the drained stream equals the batch current state.
+# Expected-result SQL (DuckDB): the drained stream equals the batch current state.
 LATEST_ORDER_STATE_STREAM_SQL = CURRENT_ORDERS_SQL

@@ -35,7 +35,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, scale, job, sql):
+def test_matches_expected_sql(spark, scale, job, sql):
     base = data_dir(scale)
     assert_same(job(spark, base), duck(base), sql)
 
