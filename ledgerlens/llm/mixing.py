@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import WORD, unit_draw
+from ledgerlens.llm.common import WORD, stored, unit_draw
 
 #: Characters that clean prose rarely holds; their share lowers a document's weight.
 NOISE = "#*$%&|<>!"
@@ -69,10 +69,11 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.0,
     text, keep = F.col("text"), keep or []
     quality = prose_weight(text) if quality is None else quality
     key = -F.log(unit_draw(F.col("doc_id"), text, F.lit(seed))) / quality
-    sized = docs.select(
+    # Sizes and keys are stored, so that the texts are read once.
+    sized = stored(docs.select(
         "doc_id", F.col("source").alias("_source"), *keep,
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        key.alias("_key"))
+        key.alias("_key")), "mix-sizes")
     sources = sized.groupBy(F.col("_source").alias("source")).agg(
         F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_rows"))
     targets = source_targets(sources, weights, share, most_epochs)

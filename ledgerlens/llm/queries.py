@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import mixing, secrets, sharding
+from ledgerlens.llm import mixing, packing, quality, secrets, sharding, toxicity
 
 SHARDS = 24
 #: Share of all words that the mix takes, and how often it may repeat a source.
@@ -53,3 +53,25 @@ def find_document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     count = [_count(r.kind).alias(f"n_{r.kind}") for r in secrets.BASE_RULES]
     return found.select("doc_id", *count, F.sha2(_joined(base), 256).alias("base_sha256"),
                         _joined(F.col("findings")).alias("spans"))
+
+
+def assess_document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's quality measures, and whether it is kept."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    model = quality.fit_quality(docs, read_table(spark, base_dir, "labels"))
+    return quality.assess_quality(docs, model).select("doc_id", "assessment.*")
+
+
+def score_document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that a third of the ids is kept from."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = toxicity.fit_toxicity(docs, read_table(spark, base_dir, "labels"), ~held_out)
+    scored = toxicity.score_toxicity(docs, model, into="score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def pack_document_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The place of every document's pieces in sequences of up to 1024 tokens."""
+    return packing.pack_documents(read_table(spark, base_dir, "documents").select("doc_id", "text"))

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import unit_draw, with_positions
+from ledgerlens.llm.common import stored, unit_draw, with_positions
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,8 @@ def assign_shards(docs: DataFrame, tree: list[Shard], grown: list[Shard] | None
     dealt = docs.select(F.col(key), (F.octet_length(body) + 8).cast("long").alias("size"),
                         F.crc32(body).alias("text_crc32"),
                         shard_of(F.col(key), tree).alias("shard"), later.alias("grown_shard"))
-    return with_positions(dealt, ["shard"], [key, "size", "text_crc32"], "slot", docs.count())
+    dealt = stored(dealt, "shard-draws")  # so that the texts are read once
+    return with_positions(dealt, ["shard"], [key, "size", "text_crc32"], "slot", dealt.count())
 
 
 def write_shards(docs: DataFrame, tree: list[Shard], path: str, key: str = "doc_id") -> None:
