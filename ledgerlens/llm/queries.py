@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import mixing, packing, quality, secrets, sharding, toxicity
+from ledgerlens.llm import mixing, ngram_join, packing, quality, secrets, sharding, toxicity
 
 SHARDS = 24
 #: Share of all words that the mix takes, and how often it may repeat a source.
@@ -75,3 +75,8 @@ def score_document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def pack_document_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """The place of every document's pieces in sequences of up to 1024 tokens."""
     return packing.pack_documents(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def link_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the lowest id among those that near duplicates link it to."""
+    return ngram_join.join_ngrams(read_table(spark, base_dir, "documents").select("doc_id", "text"))
