@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import mixing, ngram_join, packing, quality, secrets, sharding, toxicity
+from ledgerlens.llm import mixing, ngram_join, packing, quality, secrets, sharding, suffix_dedup, toxicity
 
 SHARDS = 24
 #: Share of all words that the mix takes, and how often it may repeat a source.
@@ -80,3 +80,12 @@ def pack_document_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the lowest id among those that near duplicates link it to."""
     return ngram_join.join_ngrams(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur again."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    out = suffix_dedup.remove_repeats(docs, 200)
+    return out.select("doc_id", "deduplicated.n_bytes", "deduplicated.n_removed",
+                      F.size("deduplicated.spans").cast("long").alias("n_spans"),
+                      F.col("deduplicated.sha256").alias("kept_sha256"))
