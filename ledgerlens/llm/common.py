@@ -23,6 +23,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows, or entries of arrays, that may be sent to every task.
+MOST_SENT = 500_000
+
+
+def sent_if_small(table: DataFrame, entries: Column | None = None, most: int = MOST_SENT) -> DataFrame:
+    """``table``, to be sent to every task if it has up to ``most`` rows, or ``entries`` in sum.
+
+    Beyond, joins shuffle both sides.  ``table`` is counted, so it should be stored."""
+    size = table.agg(F.sum(F.lit(1) if entries is None else entries)).first()[0] or 0
+    return F.broadcast(table) if size <= most else table
+
+
 def unit_draw(*parts: Column) -> Column:
     """A uniform number in (0, 1) that only depends on the values of ``parts``."""
     bits = F.shiftrightunsigned(F.xxhash64(*parts), 12).cast("double")

@@ -6,16 +6,23 @@ one row for each input row unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import mixing, ngram_join, packing, quality, secrets, sharding, suffix_dedup, toxicity
+from ledgerlens.llm import (mixing, neighbours, ngram_join, packing, quality, secrets, sharding,
+                            suffix_dedup, surrogates, toxicity)
 
 SHARDS = 24
 #: Share of all words that the mix takes, and how often it may repeat a source.
 MIX_SHARE, MIX_EPOCHS, MIX_WEIGHTS = 1.5, 2.0, [3.0, 1.0, 2.0]
 
 
+#: Surrogates only stay the same under one secret; set LEDGERLENS_SECRET to keep yours.
+SECRET = os.environ.get("LEDGERLENS_SECRET", "an example, not a secret").encode()
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
@@ -89,3 +96,15 @@ def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("doc_id", "deduplicated.n_bytes", "deduplicated.n_removed",
                       F.size("deduplicated.spans").cast("long").alias("n_spans"),
                       F.col("deduplicated.sha256").alias("kept_sha256"))
+
+
+def find_nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth vector."""
+    return neighbours.nearest_neighbours(read_table(spark, base_dir, "embeddings"), "id % 100 = 0", 10)
+
+
+def replace_document_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with surrogates for the personal data in it."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    out = surrogates.replace_personal_data(docs, SECRET)
+    return out.select("doc_id", F.size("entities").cast("long").alias("n_entities"), "text", "entities")

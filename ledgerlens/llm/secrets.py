@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.common import sent_if_small, stored
 from ledgerlens.session import run_folder
 
 
@@ -93,10 +94,10 @@ def scan_unseen(docs: DataFrame, rules: list[Rule], ledger: str, text: str = "te
 
 
 def find_secrets(docs: DataFrame, rules: list[Rule], ledger: str | None = None,
-                 text: str = "text") -> DataFrame:
-    """Return the columns of ``docs`` but ``text``, with ``findings``.
+                 text: str = "text", into: str = "findings") -> DataFrame:
+    """Return ``docs`` with the array ``into``.
 
-    ``findings`` has ``start``, ``rank`` (the rule's place in ``rules``), ``kind``
+    It has ``start``, ``rank`` (the rule's place in ``rules``), ``kind``
     and ``end``, in that order sorted; null and empty texts have none.  Without
     ``ledger`` the run starts a new one in the shared checkpoint folder.
     """
@@ -111,12 +112,12 @@ def find_secrets(docs: DataFrame, rules: list[Rule], ledger: str | None = None,
                  .alias("_spans"))
              # a blob appended twice by runs that overlapped counts once
              .groupBy("_found").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_spans"))))
-                                    .alias("findings")))
-    blob = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
-    paths = docs.withColumn("_blob", blob).drop(text)
-    return (paths.join(found, F.col("_blob") == F.col("_found"), "left")
-            .drop("_blob", "_found")
-            .withColumn("findings", F.coalesce("findings", F.array().cast(found.schema["findings"].dataType))))
+                                    .alias("_findings")))
+    found = stored(found, "secret-findings")
+    paths = docs.withColumn("_blob", F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+    return (paths.join(sent_if_small(found, F.size("_findings")), F.col("_blob") == F.col("_found"), "left")
+            .withColumn(into, F.coalesce("_findings", F.array().cast(found.schema["_findings"].dataType)))
+            .drop(*{"_blob", "_found", "_findings"} - {into}))
 
 
 def redacted(text: Column, findings: Column) -> Column:

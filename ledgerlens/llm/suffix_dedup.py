@@ -22,11 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import stored
+from ledgerlens.llm.common import sent_if_small, stored
 from ledgerlens.llm.words import Block, Fingerprints, blocks
 
-#: Repeated runs that may be sent to every task; beyond, the texts are shuffled.
-MOST_SENT = 500_000
 _SUFFIXES = 200_000
 
 
@@ -172,7 +170,8 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
 
     wanted = stored(again.where("open").groupBy(F.col("one._id").alias("_of")).agg(F.collect_list(
         F.struct("anchor", "stretch", "one.start", "one.n", "one.at")).alias("parts")), "stretches-wanted")
-    texts = _with_texts(docs, wanted, "parts").dropDuplicates(["_id"])
+    texts = docs.join(sent_if_small(wanted, F.size("parts")), F.col("_id") == F.col("_of")) \
+        .dropDuplicates(["_id"])
     cutter = F.arrow_udf(cut, "array<struct<anchor:long,stretch:long,lead:binary,bytes:binary>>")
     suffixes = stored(texts.select(F.explode(cutter.asNondeterministic()("text", "parts")).alias("s"))
                       .select("s.*"), "suffixes")
@@ -195,14 +194,6 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     return runs.distinct().groupBy("_id").agg(F.collect_list("run").alias("runs"))
 
 
-def _with_texts(docs: DataFrame, table: DataFrame, lists: str, how: str = "inner") -> DataFrame:
-    """Join a stored table of lists to the texts; the table is sent to every task if small."""
-    size = table.agg(F.sum(F.size(lists))).first()[0] or 0
-    table = table.toDF("_of", *table.columns[1:])
-    return docs.join(F.broadcast(table) if size <= MOST_SENT else table,
-                     F.col("_id") == F.col("_of"), how).drop("_of")
-
-
 def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text",
                    into: str = "deduplicated") -> DataFrame:
     """Add a struct ``into`` with what is left of each text.
@@ -234,8 +225,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text",
 
     shape = "struct<n_bytes:long,n_removed:long,spans:array<struct<low:long,high:long>>,rest:binary,sha256:string>"
     stripped = F.arrow_udf(strip, shape).asNondeterministic()
-    return (_with_texts(docs.withColumn("_id", F.xxhash64(body)), runs, "_spans", "left")
-            .withColumn(into, stripped(F.col(text), F.col("_spans"))).drop("_id", "_spans"))
+    return (docs.withColumn("_id", F.xxhash64(body))
+            .join(sent_if_small(runs, F.size("_spans")), F.col("_id") == F.col("_of"), "left")
+            .withColumn(into, stripped(F.col(text), F.col("_spans"))).drop("_id", "_of", "_spans"))
 
 
 def _merged(runs: DataFrame, length: int) -> DataFrame:
@@ -252,4 +244,4 @@ def _merged(runs: DataFrame, length: int) -> DataFrame:
             last = np.append(new[1:], True)
             out.append([{"low": s, "high": e} for s, e in zip(start[new].tolist(), end[last].tolist())])
         return pa.array(out, pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())])))
-    return runs.select("_id", F.arrow_udf(merge, "array<struct<low:long,high:long>>")("runs").alias("_spans"))
+    return runs.select(F.col("_id").alias("_of"), F.arrow_udf(merge, "array<struct<low:long,high:long>>")("runs").alias("_spans"))
