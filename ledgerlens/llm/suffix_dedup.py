@@ -9,7 +9,8 @@ equal places.  Neighbouring long strings mostly share an anchor and form a stret
 * Only where one anchor has different stretches do suffixes need sorting.  One copy of
   each such stretch goes to a range of leading bytes, with splitters from a sample.
   Each range sorts its suffixes eight bytes at a time, only going on with those still
-  equal.  What lies at a range's ends is compared across ranges afterwards.
+  equal.  An anchor with more stretches than a task should hold is cut over several
+  ranges, whose suffixes are compared across afterwards.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ from ledgerlens.llm.common import sent_if_small, stored
 from ledgerlens.llm.words import Block, Fingerprints, blocks
 
 _SUFFIXES = 200_000
+#: Different stretches of one anchor that a task sorts at most, about.
+MOST_TOGETHER = 50_000
+#: A stretch's place packs where it starts with two numbers of so many bits.
+_BITS = 12
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -39,11 +44,13 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(block: Block, length: int) -> dict[str, np.ndarray]:
-    """Runs of strings of ``length`` bytes with one anchor: the text, the first string's
-    place, how many there are, the anchor's place from there, and fingerprints of the
-    anchor and of all bytes."""
-    short = length // 2
-    names = ("text", "start", "n", "at", "anchor", "stretch")
+    """Runs of strings of ``length`` bytes with one anchor: the text, the place, and
+    fingerprints of the anchor and of all bytes.
+
+    The place packs the first string's start, the number of strings, and the anchor's
+    start from there."""
+    short = length // 4
+    names = ("text", "place", "anchor", "stretch")
     if len(block.data) < length:
         return {k: np.zeros(0, np.int64) for k in names}
     prints = block.prints.windows(short)
@@ -57,8 +64,8 @@ def stretches(block: Block, length: int) -> dict[str, np.ndarray]:
     first = np.flatnonzero(new)
     n = np.diff(np.append(first, len(place)))
     start, anchor = place[first], anchor[first]
-    return dict(zip(names, (text[start], start - block.offsets[text[start]], n, anchor - start,
-                            prints[anchor].view(np.int64),
+    packed = ((start - block.offsets[text[start]]) << _BITS | n) << _BITS | (anchor - start)
+    return dict(zip(names, (text[start], packed, prints[anchor].view(np.int64),
                             block.prints.of(start, start + n - 1 + length).view(np.int64))))
 
 
@@ -87,17 +94,16 @@ def repeated_strings(data: np.ndarray, starts: np.ndarray, length: int) -> np.nd
 def _sort_range(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Compare the stretches of each anchor in a sorted range.
 
-    Returns runs of repeated strings, ``low`` to ``high``, by stretch.  The first and the
-    last anchor may go on in another range: their strings return one by one, with a
-    fingerprint as ``print``."""
-    def compare(rows: list[tuple[int, int, bytes]], open_: bool) -> pa.RecordBatch:
-        data = np.frombuffer(b"".join(r[2] for r in rows), np.uint8)
-        sizes = np.array([len(r[2]) for r in rows])
+    Returns runs of repeated strings, ``low`` to ``high``, by stretch.  Strings of an
+    anchor that is cut over ranges return one by one, with a fingerprint as ``print``."""
+    def compare(rows: list[tuple[int, bytes]], open_: bool) -> pa.RecordBatch:
+        data = np.frombuffer(b"".join(r[1] for r in rows), np.uint8)
+        sizes = np.array([len(r[1]) for r in rows])
         n = sizes - length + 1
         begin = np.cumsum(sizes) - sizes
         own = np.repeat(np.arange(len(rows)), n)
         place = np.arange(len(own)) - np.repeat(np.cumsum(n) - n, n)
-        names, ids = ["stretch", "low", "high", "print"], np.array([r[1] for r in rows])
+        names, ids = ["stretch", "low", "high", "print"], np.array([r[0] for r in rows])
         if open_:
             prints = Fingerprints(data).of(begin[own] + place, begin[own] + place + length)
             return pa.RecordBatch.from_arrays([pa.array(x) for x in (
@@ -109,33 +115,28 @@ def _sort_range(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
         return pa.RecordBatch.from_arrays([pa.array(ids[own[first]]), pa.array(place[first]),
                                            pa.array(place[last]), pa.nulls(len(first), pa.int64())], names)
 
-    closed, group, count, now, is_first = [], [], 0, None, True
+    waiting, count, now = {False: [], True: []}, 0, None
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "stretch", "bytes"))):
-            if row[0] != now:
-                if is_first and group:
-                    yield compare(group, True)
-                elif not is_first:
-                    closed += group
-                if count > _SUFFIXES and closed:
-                    yield compare(closed, False)
-                    closed, count = [], 0
-                is_first, now, group = now is None, row[0], []
-            group.append(row)
-            count += len(row[2]) - length + 1
-            if is_first and len(group) == 1000:  # these are only compared later
-                yield compare(group, True)
-                group = []
-    if closed:
-        yield compare(closed, False)
-    if group:
-        yield compare(group, True)
+        for anchor, cut, *row in zip(*(batch.column(c).to_pylist()
+                                       for c in ("anchor", "cut", "stretch", "bytes"))):
+            # Anchors stay together; strings that are only compared later need not.
+            if count > _SUFFIXES and (cut or anchor != now):
+                for open_, rows in waiting.items():
+                    if rows:
+                        yield compare(rows, open_)
+                waiting, count = {False: [], True: []}, 0
+            now = anchor
+            waiting[cut].append(row)
+            count += len(row[1]) - length + 1
+    for open_, rows in waiting.items():
+        if rows:
+            yield compare(rows, open_)
 
 
 def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     """Places in each text where strings that occur again start.
 
-    ``docs`` has ``_id``, the same for equal texts only, and ``text``.  Returns ``_id``
+    ``length`` is from 8 to 4000.  ``docs`` has ``_id``, the same for equal texts only, and ``text``.  Returns ``_id``
     and ``runs``, an array of the first and last place of each run."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,14 +148,18 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
                                                  list(columns))
 
     table = stored(docs.mapInArrow(
-        find, "_id long, start long, n long, at long, anchor long, stretch long"), "stretches")
+        find, "_id long, place long, anchor long, stretch long"), "stretches")
     counts = table.groupBy("anchor", "stretch").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("_id", "start", "n", "at")).alias("one"))
+        F.count(F.lit(1)).alias("copies"), F.first("_id").alias("one_id"), F.first("place").alias("one"))
     anchors = counts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("least"),
                                            F.sum("copies").alias("all")).where("all > 1")
     # Every stretch whose anchor occurs again; most anchors drop out here.
+    start, mask = F.shiftright("one", 2 * _BITS), F.lit((1 << _BITS) - 1)
+    n, at = F.shiftright("one", _BITS).bitwiseAND(mask), F.col("one").bitwiseAND(mask)
+    parts = F.ceil(F.col("kinds") / MOST_TOGETHER)
     again = stored(counts.join(anchors.withColumnRenamed("anchor", "_a"), F.col("anchor") == F.col("_a"))
-                   .select("anchor", "stretch", "copies", "one",
+                   .select("anchor", "stretch", "copies", "one_id", start.alias("start"), n.alias("n"),
+                           at.alias("at"), F.pmod("stretch", parts).alias("part"), (parts > 1).alias("cut"),
                            ((F.col("kinds") > 1) & (F.col("least") == 1)).alias("open")), "stretches-again")
 
     # The bytes of one copy of each stretch that has to be sorted.
@@ -162,21 +167,21 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
         out = []
         for text, parts in zip(texts, wanted):
             data = text.as_py().encode()
-            out.append([{"anchor": p["anchor"], "stretch": p["stretch"],
-                         "lead": data[p["start"] + p["at"]:p["start"] + p["at"] + 16],
+            out.append([{"lead": data[p["start"] + p["at"]:p["start"] + p["at"] + 16],
                          "bytes": data[p["start"]:p["start"] + p["n"] - 1 + length]} for p in parts.as_py()])
-        return pa.array(out, pa.list_(pa.struct([("anchor", pa.int64()), ("stretch", pa.int64()),
-                                                 ("lead", pa.binary()), ("bytes", pa.binary())])))
+        return pa.array(out, pa.list_(pa.struct([("lead", pa.binary()), ("bytes", pa.binary())])))
 
-    wanted = stored(again.where("open").groupBy(F.col("one._id").alias("_of")).agg(F.collect_list(
-        F.struct("anchor", "stretch", "one.start", "one.n", "one.at")).alias("parts")), "stretches-wanted")
+    wanted = stored(again.where("open").groupBy(F.col("one_id").alias("_of")).agg(F.collect_list(
+        F.struct("anchor", "stretch", "part", "cut", "start", "n", "at")).alias("parts")), "stretches-wanted")
     texts = docs.join(sent_if_small(wanted, F.size("parts")), F.col("_id") == F.col("_of")) \
         .dropDuplicates(["_id"])
-    cutter = F.arrow_udf(cut, "array<struct<anchor:long,stretch:long,lead:binary,bytes:binary>>")
-    suffixes = stored(texts.select(F.explode(cutter.asNondeterministic()("text", "parts")).alias("s"))
-                      .select("s.*"), "suffixes")
-    found = stored(suffixes.repartitionByRange("lead", "anchor", "stretch")
-                   .sortWithinPartitions("lead", "anchor", "stretch")
+    cutter = F.arrow_udf(cut, "array<struct<lead:binary,bytes:binary>>").asNondeterministic()
+    suffixes = stored(texts.withColumn("cuts", cutter("text", "parts"))
+                      .select(F.explode(F.arrays_zip("parts", "cuts")).alias("s"))
+                      .select("s.parts.anchor", "s.parts.part", "s.parts.cut", "s.parts.stretch", "s.cuts.*"),
+                      "suffixes")
+    ranges = ["lead", "anchor", "part"]
+    found = stored(suffixes.repartitionByRange(*ranges).sortWithinPartitions(*ranges)
                    .mapInArrow(lambda rows: _sort_range(rows, length),
                                "stretch long, low long, high long, print long"), "suffix-runs")
     across = found.where("print is not null")
@@ -184,11 +189,12 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     single = found.where("print is null").unionByName(
         across.join(twice, F.col("print") == F.col("_p")).select(found.columns)) \
         .groupBy("stretch").agg(F.collect_list(F.struct("low", "high")).alias("inside"))
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("low"), (F.col("one.n") - 1).alias("high")))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("low"), (F.col("n") - 1).alias("high")))
     verdict = again.join(single.withColumnRenamed("stretch", "_s"), F.col("stretch") == F.col("_s"), "left") \
         .select(F.col("stretch").alias("_s"), F.when(F.col("copies") > 1, whole).otherwise(F.col("inside"))
                 .alias("inside")).where("inside is not null")
-    runs = table.join(verdict, F.col("stretch") == F.col("_s")).select(
+    runs = table.select("_id", F.shiftright("place", 2 * _BITS).alias("start"), "stretch") \
+        .join(verdict, F.col("stretch") == F.col("_s")).select(
         "_id", F.explode(F.transform("inside", lambda r: F.struct(
             (F.col("start") + r["low"]).alias("low"), (F.col("start") + r["high"]).alias("high")))).alias("run"))
     return runs.distinct().groupBy("_id").agg(F.collect_list("run").alias("runs"))
