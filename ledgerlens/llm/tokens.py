@@ -5,14 +5,13 @@ from __future__ import annotations
 import base64
 import os
 import re
-import sys
 
 import numpy as np
 
 #: How the vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
-_MOST_KNOWN = 400_000
+_MOST_KNOWN = 100_000
 _LONE_SPACE = re.compile(r" (?=\S)")
 _SPACES = re.compile(r" (?:\s|\Z)")
 
@@ -52,7 +51,7 @@ class Encoder:
                     if ids is None:
                         ids = self._ids(" " + piece)
                         if len(piece) < 40:
-                            self._known[sys.intern(piece)] = ids
+                            self._known[piece] = ids
                     out[i] = ids
         return self._ids(first) + b"".join(out)
 
