@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import similarity as S
 from ledgerlens.functions.dates import epoch_seconds, from_epoch_seconds
 from ledgerlens.functions.text import col_of, is_place_name, nfc, strip_ws, title_case
+from ledgerlens.session import cut_lineage
 
-MAX_LOOKUP_IN_TASK = 100_000
+#: Values, and labels, that one task compares at most, about.
+MATCH_BLOCK = 5_000
 
 
 def map_distinct(df: DataFrame, column: str, fn, out: str) -> DataFrame:
@@ -126,7 +128,7 @@ def impute_timestamps_by_group(df: DataFrame, columns: Sequence[str], group: str
     rounded half to even; null groups and groups without values stay null."""
     secs = {c: epoch_seconds(c) for c in columns}
     stats = df.where(F.col(group).isNotNull()).groupBy(group).agg(
-        *[F.sum(secs[c]).alias(f"__s{i}") for i, c in enumerate(columns)],
+        *[F.sum(secs[c].cast("decimal(20,0)")).alias(f"__s{i}") for i, c in enumerate(columns)],
         *[F.count(secs[c]).alias(f"__n{i}") for i, c in enumerate(columns)])
 
     def mean_rounded(i: int) -> Column:
@@ -184,39 +186,30 @@ def fuzzy_repair(values: DataFrame, column: str, lookup: DataFrame, lookup_colum
     """Best lookup label per distinct non-null value of ``values[column]`` that
     is not exactly a lookup label: (value, best, ratio, repaired).
 
-    The lookup is checked to hold at most ``MAX_LOOKUP_IN_TASK`` labels and is
-    then shipped to the tasks, which scan it for each distinct value with
-    length and multiset bounds.  A larger lookup is matched instead through an
-    equi-join on the lengths that can reach the cut-off (exact for repairs;
-    the reported ratio of an unrepaired value is then the best among those
-    candidates).
+    Values and labels are compared block by block, each pair of blocks in a task
+    of its own, so the best ratio is exact for lookups of any size.
     """
     labels = lookup.select(F.col(lookup_column).alias("label")).where(F.col("label").isNotNull()).distinct()
     unknown = (values.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).distinct()
                .join(labels, F.col("value") == F.col("label"), "left_anti"))
-    bounded = labels.limit(MAX_LOOKUP_IN_TASK + 1).collect()
-    if len(bounded) <= MAX_LOOKUP_IN_TASK:
-        candidates = sorted(r.label for r in bounded)
-
-        def match(batches):
-            for pdf in batches:
-                found = [S.best_match(v, candidates) for v in pdf["value"]]
-                yield pd.DataFrame({"value": pdf["value"], "best": [f[0] for f in found],
-                                    "ratio": [f[1] for f in found]})
-        matched = unknown.mapInPandas(match, "value string, best string, ratio double")
-    else:
-        # Value lengths whose length bound 2 min / (sum) can reach the cut-off.
-        n = F.length("label")
-        lo = F.ceil(n * cutoff / (2 - cutoff) - 1e-9).cast("int")
-        hi = F.floor(n * (2 - cutoff) / cutoff + 1e-9).cast("int")
-        bands = labels.select("label", F.explode(F.sequence(lo, hi)).alias("len"))
-
-        @F.pandas_udf("double")
-        def pair_ratio(c: pd.Series, v: pd.Series) -> pd.Series:
-            return pd.Series([S.ratio(a, b) for a, b in zip(c, v)], dtype="float64")
-        pairs = unknown.join(bands, F.length("value") == F.col("len"))
-        matched = pairs.groupBy("value").agg(F.max(F.struct(pair_ratio("label", "value").alias("ratio"),
-                                                            F.col("label").alias("best"))).alias("m"))
-        matched = unknown.join(matched, "value", "left").select(
-            "value", F.col("m.best").alias("best"), F.coalesce(F.col("m.ratio"), F.lit(0.0)).alias("ratio"))
+    labels, unknown = cut_lineage(labels), cut_lineage(unknown)
+    n_labels = max(1, -(-labels.count() // MATCH_BLOCK))
+    n_values = max(1, -(-unknown.count() // MATCH_BLOCK))
+
+    def dealt(df: DataFrame, column: str, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        return df.withColumn(own, F.pmod(F.xxhash64(column), F.lit(n_own)).cast("int")) \
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+
+    def match(found: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        known = sorted(candidates["label"])
+        best = [S.best_match(v, known) if known else (None, 0.0) for v in found["value"]]
+        return pd.DataFrame({"value": found["value"].astype(object),
+                             "best": pd.Series([b[0] for b in best], found.index, dtype=object),
+                             "ratio": pd.Series([b[1] for b in best], found.index, dtype="float64")})
+
+    matched = (dealt(unknown, "value", "v", n_values, "l", n_labels).groupBy("v", "l")
+               .cogroup(dealt(labels, "label", "l", n_labels, "v", n_values).groupBy("v", "l"))
+               .applyInPandas(match, "value string, best string, ratio double")
+               .groupBy("value").agg(F.max(F.struct("ratio", "best")).alias("m"))
+               .select("value", "m.best", "m.ratio"))
     return matched.withColumn("repaired", F.col("ratio") >= cutoff)

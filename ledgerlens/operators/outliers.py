@@ -53,7 +53,7 @@ def skew_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     g1 = F.when(n >= 3, F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2))
     return long.select(
         "column_name", "mean", "median", g1.alias("skewness"),
-        F.when(F.col("mean") > F.col("median"), F.col("mean") / F.col("median")).alias("mean_to_median"),
+        F.when(F.col("mean") > F.col("median"), F.try_divide("mean", "median")).alias("mean_to_median"),
         (g1 > 1).alias("highly_skewed"), (g1 > 0).alias("positive_skew"))
 
 
@@ -98,7 +98,7 @@ def iqr_report(df: DataFrame, columns: Sequence[str], multiplier: float = 3.0, a
         F.struct(F.lit(c).alias("column_name"), F.col(f"{c}_flagged").alias("flagged")) for c in columns])))
     return fences.join(flagged, "column_name").select(
         "column_name", "q1", "q3", "lower", "upper", F.col("flagged").cast("long"),
-        (F.col("flagged") * 100.0 / F.col("rows")).alias("flagged_pct"))
+        F.try_divide(F.col("flagged") * 100.0, F.col("rows")).alias("flagged_pct"))
 
 
 def zscore_report(df: DataFrame, columns: Sequence[str], threshold: float = 3.0) -> DataFrame:
@@ -116,7 +116,7 @@ def zscore_report(df: DataFrame, columns: Sequence[str], threshold: float = 3.0)
     return counts.select(F.inline(F.array(*[F.struct(
         F.lit(c).alias("column_name"), F.col(f"{c}_s.mean").alias("mean"), F.col(f"{c}_s.sd").alias("reported_std"),
         F.col(f"{c}_flagged").cast("long").alias("flagged"),
-        (F.col(f"{c}_flagged") * 100.0 / F.col("rows")).alias("flagged_pct")) for c in columns])))
+        F.try_divide(F.col(f"{c}_flagged") * 100.0, F.col("rows")).alias("flagged_pct")) for c in columns])))
 
 
 def median_mad(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -154,7 +154,7 @@ def modified_zscore_report(df: DataFrame, columns: Sequence[str], threshold: flo
     long = counts.select(F.inline(F.array(*[F.struct(
         F.lit(c).alias("column_name"), F.col(f"{c}_median").alias("median"), F.col(f"{c}_mad").alias("mad"),
         F.col(f"{c}_flagged").cast("long").alias("flagged"),
-        (F.col(f"{c}_flagged") * 100.0 / F.col("rows")).alias("flagged_pct")) for c in columns])))
+        F.try_divide(F.col(f"{c}_flagged") * 100.0, F.col("rows")).alias("flagged_pct")) for c in columns])))
     return long.where(F.col("mad") != 0)
 
 

@@ -14,14 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import cut_lineage
+
 
 def dense_ids(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),
               base: int | Column = 0, id_col: str = "id") -> DataFrame:
     """Add ``id_col`` = base + 0-based rank of the (distinct) row by
     ``order_cols`` (ascending, nulls first) within ``group_cols``."""
     group_cols, order_cols = list(group_cols), list(order_cols)
-    ranged = df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in group_cols + order_cols]) \
-        .withColumn("__pid", F.spark_partition_id())
+    # Both uses below must see the same partitions, so the numbered rows are stored.
+    ranged = cut_lineage(df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in group_cols + order_cols])
+                         .withColumn("__pid", F.spark_partition_id()))
     local = ranged.withColumn("__local", F.row_number().over(
         Window.partitionBy("__pid", *group_cols).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])))
     counts = ranged.groupBy(*group_cols, "__pid").agg(F.count(F.lit(1)).alias("__n"))

@@ -49,7 +49,7 @@ def flag_line_rules(lines: DataFrame, orders: DataFrame, products: DataFrame,
         "bad_freight": F.coalesce(freight < 0, F.lit(False)),
     }).drop("_order_known", "_product_known", "_seller_known")
     reasons = F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in LINE_RULES]), lambda x: x.isNotNull())
-    return flagged.withColumn("reasons", reasons)
+    return flagged.withColumn("reasons", F.array_sort(reasons))
 
 
 def line_invalid_present() -> Column:
@@ -321,10 +321,10 @@ def quarantine_invalid_lines(spark: SparkSession, base_dir: str, out_dir: str |
 
 QUARANTINE_INVALID_LINES_SQL = f"""
 SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value, ingested_at,
-       list_filter([CASE WHEN bad_order THEN 'bad_order' END, CASE WHEN bad_product THEN 'bad_product' END,
+       list_sort(list_filter([CASE WHEN bad_order THEN 'bad_order' END, CASE WHEN bad_product THEN 'bad_product' END,
                     CASE WHEN bad_seller THEN 'bad_seller' END, CASE WHEN bad_limit THEN 'bad_limit' END,
                     CASE WHEN bad_price THEN 'bad_price' END, CASE WHEN bad_freight THEN 'bad_freight' END],
-                   lambda x: x IS NOT NULL) AS reasons
+                   lambda x: x IS NOT NULL)) AS reasons
 FROM ({_LINE_BASE})
 WHERE bad_order OR bad_product OR bad_seller OR bad_limit OR bad_price OR bad_freight
 """

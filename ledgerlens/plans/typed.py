@@ -53,10 +53,22 @@ def latest_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_orders(read_export(spark, base_dir, "shop_orders"))
 
 
+def unparseable_dates(raw: DataFrame) -> DataFrame:
+    """How many texts of each date column hold something that is no date."""
+    counts = raw.agg(*[F.count_if((F.col(c) != "") & parse_timestamp_text(c).isNull()).alias(c)
+                       for c in ORDER_DATE_COLUMNS])
+    return counts.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("unparseable"))
+                                            for c in ORDER_DATE_COLUMNS])))
+
+
 def load_orders_typed(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the raw order export with its declared schema, type it and write it."""
+    """Read the raw order export with its declared schema, type it and write it.
+
+    The counts of unparseable dates go to a table beside it, with the suffix ``_unparseable``."""
     out = out_dir or run_folder(spark, "orders_typed")
-    write_table(type_orders(read_export(spark, base_dir, "shop_orders")), out)
+    raw = read_export(spark, base_dir, "shop_orders")
+    write_table(type_orders(raw), out)
+    write_table(unparseable_dates(raw), f"{out}_unparseable")
     return spark.read.parquet(out)
 
 
