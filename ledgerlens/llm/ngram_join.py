@@ -23,6 +23,8 @@ from ledgerlens.llm.words import Block, blocks, mix, text_measures
 
 #: Classes in a block; candidates that are more are multiplied pair of blocks by pair.
 BLOCK = 1000
+#: Documents whose keys a task holds at a time.
+BATCH = 2000
 #: Up to so many class ids are sent to every task; beyond, the tables are shuffled.
 MOST_SENT = 2_000_000
 _COLUMNS = 4096
@@ -104,7 +106,7 @@ def part_keys(codes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.n
 def _candidates(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between classes that share a part."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, BATCH) for b in batches for at in range(0, b.num_rows, BATCH)):
             keys, classes, done = [], [], np.zeros(0, np.int64)
             for block in blocks(batch.column(0), lower=True):
                 codes, bounds = gram_sets(block, n)
