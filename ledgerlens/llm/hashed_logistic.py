@@ -107,6 +107,7 @@ def fit(sample: DataFrame, steps: int = 120, rate: float = 0.6, decay: float = 1
         return HashedModel(weights[:1 << BITS], weights[1 << BITS:], float(np.log(share / (1 - share))))
     at = found["at"].combine_chunks().flatten().to_numpy()
     share = found["share"].combine_chunks().flatten().to_numpy()
+    del found
     row = np.repeat(np.arange(len(y)), sizes)
     fits = np.arange(len(y)) % 4 != 0
     balance = np.where(y == 1, 0.5 / max(y[fits].mean(), 1e-9), 0.5 / max(1 - y[fits].mean(), 1e-9)) * fits

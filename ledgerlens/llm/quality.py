@@ -7,6 +7,7 @@ labelled rows and calibrated on others, so its threshold is a probability.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,7 +80,9 @@ def measures(block: Block, model: HashedModel | None = None,
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> HashedModel:
     """Fit on up to ``rows`` labelled documents of each class of ``quality``."""
-    return fit(labelled_sample(docs, labels, "quality", None, rows))
+    model = fit(labelled_sample(docs, labels, "quality", None, rows))
+    pa.default_memory_pool().release_unused()  # the sample, which Arrow would keep
+    return model
 
 
 def assess_quality(docs: DataFrame, model: HashedModel | None, text: str = "text",
