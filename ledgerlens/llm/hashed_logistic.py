@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +19,8 @@ from ledgerlens.llm.words import Block, blocks
 
 BITS = 17
 GRAM = 4
+#: Features of the sample that a step multiplies at a time.
+PART = 1 << 19
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -98,29 +101,30 @@ def fit(sample: DataFrame, steps: int = 120, rate: float = 0.6, decay: float = 1
     With rows of one class only, or none, every text gets that class's share."""
     shape = StructType.fromDDL("at array<int>, share array<float>")
     found = sample.select("_key", "label", F.arrow_udf(_features, shape)("text").alias("f")) \
-        .select("_key", "label", "f.*").toArrow().sort_by("_key")
+        .select("_key", "label", "f.*").orderBy("_key").toArrow()
     y = np.asarray(found["label"].to_numpy(), np.float64)
-    sizes = np.array([len(x) for x in found["at"]], np.int64) if len(y) else np.zeros(0, np.int64)
+    sizes = np.concatenate([np.zeros(0, np.int32), *[pc.list_value_length(c) for c in found["at"].chunks]])
     weights, bias = np.zeros(2 << BITS), 0.0
     if len(set(y)) < 2 or not sizes.sum():
         share = (y.sum() + 0.5) / (len(y) + 1)
         return HashedModel(weights[:1 << BITS], weights[1 << BITS:], float(np.log(share / (1 - share))))
-    at = found["at"].combine_chunks().flatten().to_numpy()
-    share = found["share"].combine_chunks().flatten().to_numpy()
+    at, share = (np.concatenate([c.flatten().to_numpy() for c in found[name].chunks]) for name in ("at", "share"))
     del found
-    row = np.repeat(np.arange(len(y)), sizes)
+    row = np.repeat(np.arange(len(y), dtype=np.int32), sizes)
+    # The steps go through the features part by part, so that their products stay small.
+    parts = [slice(low, low + PART) for low in range(0, len(at), PART)]
     fits = np.arange(len(y)) % 4 != 0
     balance = np.where(y == 1, 0.5 / max(y[fits].mean(), 1e-9), 0.5 / max(1 - y[fits].mean(), 1e-9)) * fits
     balance /= balance.sum()
 
     def scores() -> np.ndarray:
-        return bias + np.bincount(row, weights[at] * share, len(y))
+        return bias + sum(np.bincount(row[p], weights[at[p]] * share[p], len(y)) for p in parts)
 
     first, second = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     for step in range(1, steps + 1):  # Adam
         error = (sigmoid(scores()) - y) * balance
-        slope = np.append(np.bincount(at, error[row] * share, len(weights)) + decay * weights / len(y),
-                          error.sum())
+        slope = sum(np.bincount(at[p], error[row[p]] * share[p], len(weights)) for p in parts)
+        slope = np.append(slope + decay * weights / len(y), error.sum())
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         move = rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-9)
         weights -= move[:-1]
