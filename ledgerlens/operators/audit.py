@@ -54,6 +54,15 @@ def removed_rows(df: DataFrame, step: str, key: Column | str, reason: str, at: d
                      _logged(at).alias("logged_at"))
 
 
+def removed_copies(kept: DataFrame, step: str, key: Column | str, reason: str, at: dt.datetime,
+                   copies: str = "removed") -> DataFrame:
+    """As many entries for each kept row as its column ``copies`` counts removed rows."""
+    k = F.col(key) if isinstance(key, str) else key
+    each = kept.where(F.col(copies) > 0).select(
+        k.alias("__key"), F.explode(F.sequence(F.lit(1).cast("long"), F.col(copies))))
+    return removed_rows(each, step, "__key", reason, at)
+
+
 def stack(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
     if not parts:
         return spark.createDataFrame([], AUDIT_SCHEMA)

@@ -231,9 +231,8 @@ def deduplicate_keep_first(spark: SparkSession, base_dir: str, out_dir: str | No
     kept = deduplicated_lines(typed_lines(spark, base_dir))
     at = A.run_time(logged_at)
     key = F.concat_ws("|", "order_id", F.col("order_item_id").cast("string"))
-    removed = kept.where(F.col("removed") > 0).select(key.alias("k"), F.explode(F.sequence(F.lit(1), "removed")))
     out = out_dir or run_folder(spark, "deduplicate_keep_first")
-    write_table(A.removed_rows(removed, "deduplicate_lines", "k", "later copy of the same line key", at),
+    write_table(A.removed_copies(kept, "deduplicate_lines", key, "later copy of the same line key", at),
                 f"{out}/audit")
     return kept
 

@@ -23,6 +23,7 @@ from the raw exports.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,11 +135,13 @@ def place_stage(merchants: DataFrame, lines: DataFrame, orders: DataFrame, at: d
         kept_orders, gone_orders = orders, orders.limit(0)
     renamed = kept.withColumn("__raw", F.col("seller_city")).withColumn("seller_city", F.col("__city"))
     canon = CJ.canonical_seller_cities(renamed)
-    cleaned = canon.select(*merchants.columns).distinct()
+    rows = canon.groupBy(*merchants.columns).agg((F.count(F.lit(1)) - 1).alias("__copies"))
+    cleaned = rows.drop("__copies")
     audit = [A.changed_cells(renamed, "clean_seller_city", "seller_city", "seller_id", "__raw", "seller_city",
                              "suffix, bracket or accent repaired", at),
              A.changed_cells(canon, "canonicalize_city", "seller_city", "seller_id", "__city", "seller_city",
                              "title case and canonical name", at),
+             A.removed_copies(rows, "collapse_repeats", "seller_id", "repeat of the same row", at, "__copies"),
              A.removed_rows(gone, "cascade_blocklist", "seller_id", "block-listed city", at),
              A.removed_rows(gone_lines, "cascade_blocklist", _line_key(), "seller removed", at),
              A.removed_rows(gone_orders, "cascade_blocklist", "order_id", "no lines left", at)]
@@ -163,6 +166,18 @@ def _cut(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict
     return {k: spark.read.parquet(write_table(v, f"{folder}/{k}")) for k, v in tables.items()}
 
 
+def _first_of_each_key(df: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], step: str,
+                       at: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The first row of each key, and an audit entry for every other one.
+
+    Rows without a whole key cannot be told to repeat one, so all of them stay."""
+    whole = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    first = C.keep_first(df.where(whole), keys, order)
+    key = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
+    return (first.drop("removed").unionByName(df.where(~whole)),
+            A.removed_copies(first, step, key, "later copy of the same key", at))
+
+
 def clean_marketplace(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                       logged_at: dt.datetime | None = None) -> DataFrame:
     """Run the ordered cleaning of the six exports; write cleaned tables and one
@@ -242,6 +257,16 @@ def clean_marketplace(spark: SparkSession, base_dir: str, out_dir: str | None =
                               "consensus outlier", at)]
     lines = clipped.select(*lines.columns)
 
+    # 9. repeated keys
+    lines, again = _first_of_each_key(lines, CJ.LINE_KEY, CJ.LINE_ORDER, "deduplicate_lines", at)
+    audit.append(again)
+    shoppers, again = _first_of_each_key(shoppers, ("customer_id",), (), "deduplicate_shoppers", at)
+    audit.append(again)
+    products, again = _first_of_each_key(products, ("product_id",), (), "deduplicate_products", at)
+    audit.append(again)
+    merchants, again = _first_of_each_key(merchants, ("seller_id",), (), "deduplicate_merchants", at)
+    audit.append(again)
+
     # 10. lookup
     lookup = CJ.clean_lookup(lookup)
 

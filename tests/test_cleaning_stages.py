@@ -57,4 +57,21 @@ def test_clean_marketplace_runs_and_leaves_no_dangling_keys(spark, tmp_path):
     for c in orders.columns:
         assert orders.where(F.col(c).isNull()).count() == 0
     audit = spark.read.parquet(out + "/audit")
-    assert audit.count() > 0
+    for name, key in [("order_lines", ["order_id", "order_item_id"]), ("shoppers", ["customer_id"]),
+                      ("products", ["product_id"]), ("merchants", ["seller_id"])]:
+        cleaned = spark.read.parquet(f"{out}/cleaned/{name}").na.drop("any", subset=key)
+        assert cleaned.groupBy(*key).count().where("count > 1").count() == 0, name
+    assert audit.where("step = 'deduplicate_lines'").count() > 0
+    assert audit.where("step = 'deduplicate_shoppers'").count() > 0
+
+
+def test_place_stage_audits_collapsed_rows(spark, tmp_path):
+    base, out = data_dir("odd"), str(tmp_path / "places")
+    cleaned = CS.clean_places_stage(spark, base, out_dir=out).count()
+    steps = {r.step: r["count"] for r in spark.read.parquet(out + "/audit").where("row_key is not null")
+             .where("step = 'collapse_repeats' or reason = 'block-listed city'").groupBy("step").count().collect()}
+    merchants = spark.read.parquet(f"{base}/merchants.parquet")
+    nameless = merchants.where("seller_id is null")
+    assert steps["collapse_repeats"] > 0
+    assert (merchants.count() - cleaned - sum(steps.values())
+            == nameless.count() - spark.read.parquet(out + "/merchants").where("seller_id is null").count())
