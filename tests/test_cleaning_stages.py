@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import cleaning_jobs as CJ
 from ledgerlens.plans import cleaning_stages as CS
+from ledgerlens.plans import star_jobs as SJ
 from tests.support import assert_same, data_dir, duck
 
 CASES = [
@@ -63,6 +64,10 @@ def test_clean_marketplace_runs_and_leaves_no_dangling_keys(spark, tmp_path):
         assert cleaned.groupBy(*key).count().where("count > 1").count() == 0, name
     assert audit.where("step = 'deduplicate_lines'").count() > 0
     assert audit.where("step = 'deduplicate_shoppers'").count() > 0
+    star = {r.table_name: r.rows for r in
+            SJ.build_cleaned_star(spark, out + "/cleaned", str(tmp_path / "star")).collect()}
+    assert star["fact"] + star["rejected"] + star["dropped"] == lines.count()
+    assert star["fact"] > 0.9 * lines.count()
 
 
 def test_place_stage_audits_collapsed_rows(spark, tmp_path):
