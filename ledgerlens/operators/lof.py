@@ -2,82 +2,131 @@
 without an all-pairs join.
 
 Rows are reduced to distinct points with multiplicities (repeated rows sit at
-distance 0 from each other).  k-distances are found on a grid at increasing
-cell sizes r, 4r, 16r, ...: at each level only the points not yet resolved
-look at the 3 x 3 block of cells around them, and a k-distance is accepted
-once it is at most the cell size, since the block then covers the whole disc.
-The last level covers the bounding box, so every point resolves.  The
-neighbour pairs kept (distance <= k-distance, ties included) give the reach
-distances, the local reachability densities and the factor.
+distance 0 from each other).  The points are cut into tiles of about equal
+size: slabs along x, each cut along y.  A first search within a point's own
+tile bounds its k-distance from above; a second one asks only those other tiles
+that the disc of that radius touches.  A tile answers with no more than a
+point's k nearest rows (ties included), so the answers grow with the points and
+not with their pairs.  The neighbour pairs kept (distance <= k-distance) give the
+reach distances, the local reachability densities and the factor.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.star import dense_ids
 from ledgerlens.session import cut_lineage
 
 EPS = 1e-10
-FINEST_DIVISIONS = 4 ** 9
+TILE_POINTS = 1024
+BLOCK_POINTS = 1024
+PAIR_SCHEMA = "pid long, qid long, qw long, dist double"
+
+
+def _tiles(points: DataFrame, distinct: int, tile_points: int) -> DataFrame:
+    """Add ``pid``, ``slab`` and ``tile`` to distinct points (x, y, w)."""
+    cuts = max(1, math.isqrt(distinct // tile_points))
+    by_x = dense_ids(points, ["x", "y"], id_col="pid").withColumn(
+        "slab", F.floor(F.col("pid").cast("long") * cuts / distinct))
+    by_y = dense_ids(by_x, ["y", "x"], ["slab"], id_col="place")
+    in_slab = distinct // cuts + 1
+    return cut_lineage(by_y.select(
+        F.col("pid").cast("long").alias("pid"), "x", "y", "w", "slab",
+        (F.col("slab") * cuts + F.floor(F.col("place").cast("long") * cuts / in_slab)).alias("tile")))
+
+
+def _nearest_in_tile(k: int):
+    def search(points: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        """For each asked point the tile's points up to its k-th nearest row, none beyond ``within``."""
+        found = [pd.DataFrame({"pid": [], "qid": [], "qw": [], "dist": []})]
+        ids, w = points["pid"].to_numpy(), points["w"].to_numpy()
+        x, y = points["x"].to_numpy(), points["y"].to_numpy()
+        few = min(k + 1, len(points))
+        for start in range(0, len(asked) if few else 0, BLOCK_POINTS):
+            block = asked.iloc[start:start + BLOCK_POINTS]
+            dist = np.sqrt((block["asked_x"].to_numpy()[:, None] - x) ** 2 + (block["asked_y"].to_numpy()[:, None] - y) ** 2)
+            # A row is no neighbour of itself, but its copies are.
+            weight = w - (block["asked_pid"].to_numpy()[:, None] == ids)
+            first = np.argpartition(dist, few - 1, axis=1)[:, :few]
+            first = np.take_along_axis(first, np.argsort(np.take_along_axis(dist, first, 1), axis=1), 1)
+            rows = np.take_along_axis(weight, first, 1).cumsum(axis=1)
+            kth = np.take_along_axis(dist, first, 1)[np.arange(len(block)), (rows >= k).argmax(axis=1)]
+            limit = np.minimum(np.where(rows[:, -1] >= k, kth, np.inf), block["asked_within"].to_numpy())
+            i, j = np.nonzero((dist <= limit[:, None]) & (weight > 0))
+            found.append(pd.DataFrame({"pid": block["asked_pid"].to_numpy()[i], "qid": ids[j],
+                                       "qw": weight[i, j], "dist": dist[i, j]}))
+        return pd.concat(found).astype({"pid": "int64", "qid": "int64", "qw": "int64", "dist": "float64"})
+
+    return search
+
+
+def _answers(tiles: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """What each tile answers to the points (pid, x, y, within, tile) that ask it."""
+    asked = asked.select(*[F.col(c).alias(f"asked_{c}") for c in ("pid", "x", "y", "within", "tile")])
+    return (tiles.groupBy("tile").cogroup(asked.groupBy("asked_tile"))
+            .applyInPandas(_nearest_in_tile(k), PAIR_SCHEMA))
+
+
+def _with_k_distance(pairs: DataFrame, k: int) -> DataFrame:
+    """Pairs within the k-distance of their point, ties included, and that distance."""
+    rows = F.sum("qw").over(Window.partitionBy("pid").orderBy("dist").rangeBetween(Window.unboundedPreceding, 0))
+    kdist = F.min(F.when(F.col("rows") >= k, F.col("dist"))).over(Window.partitionBy("pid"))
+    return pairs.withColumn("rows", rows).withColumn("kdist", kdist).where("dist <= kdist").drop("rows")
+
+
+def _other_tiles(tiles: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Points of ``bounds`` (pid, within) with every other tile that their disc touches."""
+    boxes = tiles.groupBy("slab", "tile").agg(F.min("x").alias("x0"), F.max("x").alias("x1"),
+                                              F.min("y").alias("y0"), F.max("y").alias("y1"))
+    asked = tiles.join(bounds, "pid").select("pid", "x", "y", "within", F.col("tile").alias("home"))
+    # Rounding must not lose a tile that a disc only just touches.
+    reach = F.col("within") + 1e-9 * (1 + F.abs("x") + F.abs("y"))
+    reached = asked.groupBy("home").agg(
+        F.min(F.col("x") - reach).alias("rx0"), F.max(F.col("x") + reach).alias("rx1"),
+        F.min(F.col("y") - reach).alias("ry0"), F.max(F.col("y") + reach).alias("ry1"))
+    # Tiles find each other through the slabs, whose number is the root of the tiles' number.
+    slabs = boxes.groupBy("slab").agg(F.min("x0").alias("sx0"), F.max("x1").alias("sx1"))
+    touched = (reached.join(slabs, (F.col("rx0") <= F.col("sx1")) & (F.col("rx1") >= F.col("sx0")))
+               .join(boxes, "slab").where("tile != home and ry0 <= y1 and ry1 >= y0")
+               .select("home", "tile", "x0", "x1", "y0", "y1"))
+    dx = F.greatest(F.col("x0") - F.col("x"), F.col("x") - F.col("x1"), F.lit(0.0))
+    dy = F.greatest(F.col("y0") - F.col("y"), F.col("y") - F.col("y1"), F.lit(0.0))
+    return (asked.join(touched, "home").where(F.sqrt(dx * dx + dy * dy) <= reach)
+            .select("pid", "x", "y", "within", "tile"))
 
 
-def _cell(c: str, r: float):
-    return F.floor(F.col(c) / F.lit(r)).cast("long")
+def neighbour_pairs(points: DataFrame, distinct: int, k: int, tile_points: int = TILE_POINTS
+                    ) -> tuple[DataFrame, DataFrame]:
+    """(tiled points, their neighbour pairs with ``dist`` and ``kdist``) for distinct
+    points (x, y, w); ``k`` is below the sum of ``w``."""
+    tiles = _tiles(points, distinct, max(tile_points, 2 * (k + 1)))
+    own = cut_lineage(_with_k_distance(
+        _answers(tiles, tiles.select("pid", "x", "y", F.lit(math.inf).alias("within"), "tile"), k), k))
+    bounds = own.groupBy("pid").agg(F.first("kdist").alias("within"))
+    others = _answers(tiles, _other_tiles(tiles, bounds), k)
+    return tiles, cut_lineage(_with_k_distance(own.drop("kdist").unionByName(others), k))
 
 
-def lof_scores(points: DataFrame, x: str, y: str, k: int = 20) -> DataFrame:
+def lof_scores(points: DataFrame, x: str, y: str, k: int = 20, tile_points: int = TILE_POINTS) -> DataFrame:
     """``points`` has one row per input row; returns distinct (x, y) with ``lof``."""
-    pts = cut_lineage(points.groupBy(x, y).agg(F.count(F.lit(1)).alias("w")).withColumn("pid", F.xxhash64(x, y)))
-    stats = pts.agg(F.min(x).alias("x0"), F.max(x).alias("x1"), F.min(y).alias("y0"), F.max(y).alias("y1"),
-                    F.count(F.lit(1)).alias("d"), F.sum("w").alias("n")).first()
-    n_rows, distinct = int(stats["n"]), int(stats["d"])
-    kk = min(k, n_rows - 1)
+    pts = cut_lineage(points.groupBy(F.col(x).alias("x"), F.col(y).alias("y")).agg(F.count(F.lit(1)).alias("w")))
+    size = pts.agg(F.count(F.lit(1)).alias("distinct"), F.sum("w").alias("rows")).first()
+    kk = min(k, (size["rows"] or 0) - 1)
     if kk <= 0:
-        return pts.select(x, y, F.lit(1.0).alias("lof"))
-    extent = max(stats["x1"] - stats["x0"], stats["y1"] - stats["y0"], 1e-9)
-    # Start fine enough that dense regions hold few distinct points per cell;
-    # sparse points move up level by level.
-    r = extent / FINEST_DIVISIONS
-    levels = []
-    while True:
-        levels.append(r)
-        if r >= 2 * extent:
-            break
-        r *= 4.0
-    unresolved = pts.select("pid", F.col(x).alias("ux"), F.col(y).alias("uy"), F.col("w").alias("uw"))
-    found = []
-    for level, size in enumerate(levels):
-        last = level == len(levels) - 1
-        grid = pts.select("pid", x, y, "w", _cell(x, size).alias("cx"), _cell(y, size).alias("cy"))
-        probes = unresolved.select(
-            "*", F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                                     for dx in (-1, 0, 1) for dy in (-1, 0, 1)])).alias("o")).select(
-            "pid", "ux", "uy", "uw", (_cell("ux", size) + F.col("o.dx")).alias("cx"),
-            (_cell("uy", size) + F.col("o.dy")).alias("cy"))
-        pairs = probes.join(grid.withColumnRenamed("pid", "qid"), ["cx", "cy"]).where(F.col("qid") != F.col("pid"))
-        pairs = pairs.select("pid", "uw", "qid", F.col("w").alias("qw"),
-                             F.sqrt(F.pow(F.col(x) - F.col("ux"), 2) + F.pow(F.col(y) - F.col("uy"), 2)).alias("dist"))
-        copies = unresolved.where(F.col("uw") > 1).select(
-            "pid", "uw", F.col("pid").alias("qid"), (F.col("uw") - 1).alias("qw"), F.lit(0.0).alias("dist"))
-        cand = pairs.unionByName(copies)
-        cum = F.sum("qw").over(Window.partitionBy("pid").orderBy("dist").rangeBetween(Window.unboundedPreceding, 0))
-        kdist = cand.withColumn("cum", cum).where(F.col("cum") >= kk).groupBy("pid").agg(F.min("dist").alias("kdist"))
-        ok = cut_lineage(kdist if last else kdist.where(F.col("kdist") <= F.lit(size)))
-        found.append(cut_lineage(cand.join(ok, "pid").where(F.col("dist") <= F.col("kdist"))
-                                 .select("pid", "qid", "qw", "dist", "kdist")))
-        unresolved = cut_lineage(unresolved.join(ok.select("pid"), "pid", "left_anti"))
-        if last or unresolved.limit(1).count() == 0:
-            break
-    neighbours = found[0]
-    for f in found[1:]:
-        neighbours = neighbours.unionByName(f)
-    kd = neighbours.select("pid", "kdist").distinct()
-    reach = neighbours.join(kd.select(F.col("pid").alias("qid"), F.col("kdist").alias("qk")), "qid").select(
+        return pts.select(F.col("x").alias(x), F.col("y").alias(y), F.lit(1.0).alias("lof"))
+    tiles, pairs = neighbour_pairs(pts, size["distinct"], kk, tile_points)
+    kdist = pairs.groupBy("pid").agg(F.first("kdist").alias("qk"))
+    reach = pairs.join(kdist.withColumnRenamed("pid", "qid"), "qid").select(
         "pid", "qid", "qw", F.greatest("qk", "dist").alias("reach"))
     lrd = reach.groupBy("pid").agg((F.sum(F.col("qw") * F.col("reach")) / F.sum("qw")).alias("mr")).select(
         "pid", (1.0 / (F.lit(EPS) + F.col("mr"))).alias("lrd"))
     lof = (reach.join(lrd.select(F.col("pid").alias("qid"), F.col("lrd").alias("qlrd")), "qid")
            .groupBy("pid").agg((F.sum(F.col("qw") * F.col("qlrd")) / F.sum("qw")).alias("ml"))
            .join(lrd, "pid").select("pid", (F.col("ml") / F.col("lrd")).alias("lof")))
-    return pts.join(lof, "pid").select(x, y, "lof")
+    return tiles.join(lof, "pid").select(F.col("x").alias(x), F.col("y").alias(y), "lof")

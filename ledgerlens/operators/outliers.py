@@ -11,6 +11,7 @@ enter a statistic and are never flagged.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +39,37 @@ def quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], app
     return df.agg(*[q(c).alias(f"{c}_q") for c in columns])
 
 
+HELD_VALUES = 1_000_000
+
+
+def exact_percentile(df: DataFrame, column: str, share: float, held: int = HELD_VALUES) -> float | None:
+    """The interpolated percentile of a column whose values may nearly all differ.
+
+    One task holds about ``held`` values at most: while more are left, approximate
+    percentiles on both sides of the wanted rank narrow the range down.  Nulls and NaN
+    do not count; without values the result is None."""
+    values = df.select(clean_measure(column).alias("v")).where("v is not null")
+    inside = values
+    total = left = values.count()
+    if not total:
+        return None
+    rank, below = share * (total - 1), 0
+    while left > held:
+        place = (rank - below) / (left - 1)
+        low, high = inside.agg(F.percentile_approx(
+            "v", [max(0.0, place - 0.001), min(1.0, place + 0.001)], APPROX_ACCURACY).alias("q")).first()["q"]
+        narrow = inside.where(F.col("v").between(low, high))
+        skipped, kept = inside.agg(F.count_if(F.col("v") < low), F.count_if(F.col("v").between(low, high))).first()
+        covered = below + skipped <= math.floor(rank) and math.ceil(rank) < below + skipped + kept
+        if not covered or kept == left:
+            break
+        if low == high:
+            return low
+        inside, below, left = narrow, below + skipped, kept
+    place = (rank - below) / (left - 1) if left > 1 else 0.0
+    return inside.agg(F.percentile("v", min(1.0, max(0.0, place)))).first()[0]
+
+
 def skew_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Mean, median, adjusted sample skewness G1 and mean/median per column."""
     aggs = []
@@ -158,18 +190,22 @@ def modified_zscore_report(df: DataFrame, columns: Sequence[str], threshold: flo
     return long.where(F.col("mad") != 0)
 
 
+def fill_with_median(df: DataFrame, columns: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Add each column as ``names`` with its nulls and NaN replaced by the median."""
+    medians = {c: F.lit(exact_percentile(df, c, 0.5)).cast("double") for c in columns}
+    return df.withColumns({n: F.coalesce(clean_measure(c), medians[c]) for c, n in zip(columns, names)})
+
+
 def standardize(df: DataFrame, columns: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Fill nulls with the median, then z = (x - mean) / population deviation
     over the filled column; a constant column gives 0."""
-    med = df.agg(*[F.median(clean_measure(c)).alias(f"{c}__med") for c in columns])
-    filled = df.crossJoin(_one_row(med)).withColumns(
-        {f"{c}__f": F.coalesce(clean_measure(c), F.col(f"{c}__med")) for c in columns})
+    filled = fill_with_median(df, columns, [f"{c}__f" for c in columns])
     moments = filled.agg(*[F.avg(f"{c}__f").alias(f"{c}__mu") for c in columns],
                          *[F.stddev_pop(f"{c}__f").alias(f"{c}__sd") for c in columns])
     out = filled.crossJoin(_one_row(moments))
     z = {n: F.when(F.col(f"{c}__sd") > 0, (F.col(f"{c}__f") - F.col(f"{c}__mu")) / F.col(f"{c}__sd"))
          .otherwise(F.lit(0.0)) for c, n in zip(columns, names)}
-    helper = [f"{c}__{s}" for c in columns for s in ("med", "f", "mu", "sd")]
+    helper = [f"{c}__{s}" for c in columns for s in ("f", "mu", "sd")]
     return out.withColumns(z).drop(*helper)
 
 

@@ -13,8 +13,9 @@ table.  Status is green at >= 0.95, yellow at >= 0.80, else red.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +33,10 @@ SCORE_DIGITS = 6
 SCORECARD_SCHEMA = "table_name string, dimension string, score double, issues long, status string, details string"
 
 
+def stack(frames: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
 def is_missing(df: DataFrame, name: str) -> Column:
     """Null test for a column; floating NaN counts as missing too."""
     dtype = df.schema[name].dataType
@@ -162,16 +167,55 @@ def comparison_pivot(cards: DataFrame, tables: Sequence[str]) -> DataFrame:
             .orderBy(order).select("dimension", *tables))
 
 
-def scorecard_document(card: DataFrame, rows: DataFrame, columns: int) -> DataFrame:
+def table_size(df: DataFrame, table_name: str) -> DataFrame:
+    """(table_name, rows, columns) of one table."""
+    return df.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(table_name).alias("table_name"), "rows", F.lit(len(df.columns)).alias("columns"))
+
+
+def scorecard_document(card: DataFrame, sizes: DataFrame) -> DataFrame:
     """One JSON document per table: rows, columns, overall score and dimensions.
 
-    ``rows`` holds (table_name, rows).
+    ``sizes`` holds (table_name, rows, columns).  The three numbers are returned
+    beside the document.
     """
     per_table = card.groupBy("table_name").agg(
         F.coalesce(F.round(F.avg("score"), 4), F.lit(0.0)).alias("overall_score"),
         F.map_from_entries(F.collect_list(F.struct(
             F.lower("dimension"), F.struct("score", "issues")))).alias("dimensions"))
-    joined = per_table.join(rows, "table_name")
-    doc = F.to_json(F.struct(F.col("table_name"), F.col("rows"), F.lit(columns).alias("columns"),
-                             F.col("overall_score"), F.col("dimensions")))
-    return joined.select("table_name", doc.alias("document"))
+    doc = F.to_json(F.struct("table_name", "rows", "columns", "overall_score", "dimensions"),
+                    {"ignoreNullFields": "false"})
+    return per_table.join(sizes, "table_name").select(
+        "table_name", F.col("rows").alias("row_count"), F.col("columns").alias("column_count"),
+        "overall_score", doc.alias("document"))
+
+
+def column_issues(df: DataFrame, table_name: str, completeness_cols: Sequence[str],
+                  invalid_cells: Mapping[str, Column]) -> DataFrame:
+    """Null cells per scored column and invalid cells per rule column, in one aggregate:
+    (table_name, dimension, column_name, issues)."""
+    counted = [(COMPLETENESS, c, is_missing(df, c)) for c in completeness_cols]
+    counted += [(VALIDITY, c, broken) for c, broken in invalid_cells.items()]
+    counts = F.array(*[F.struct(F.lit(dim).alias("dimension"), F.lit(c).alias("column_name"),
+                                F.count_if(hit).cast("long").alias("issues")) for dim, c, hit in counted])
+    return df.agg(counts.alias("counts")).select(F.lit(table_name).alias("table_name"), F.inline("counts"))
+
+
+def rank_findings(per_column: DataFrame, card: DataFrame, task: Column) -> DataFrame:
+    """Findings with at least one issue, ranked within their table.
+
+    Completeness and Validity come column by column from ``per_column``, the other
+    dimensions once per table from the scorecard.  The dimension's score sets the
+    priority; ``task`` names the cleaning task from table_name and dimension.
+    """
+    whole = card.where(~F.col("dimension").isin(COMPLETENESS, VALIDITY)).select(
+        "table_name", "dimension", F.lit(None).cast("string").alias("column_name"), "issues")
+    scored = (per_column.unionByName(whole).where(F.col("issues") > 0)
+              .join(card.select("table_name", "dimension", "score"), ["table_name", "dimension"]))
+    priority = (F.when(F.col("score") < YELLOW_AT, "high").when(F.col("score") < GREEN_AT, "medium")
+                .otherwise("low"))
+    # A table has no more findings than columns and dimensions, so its window is small.
+    order = Window.partitionBy("table_name").orderBy(
+        F.col("issues").desc(), F.col("dimension").asc(), F.col("column_name").asc_nulls_first())
+    return scored.select("table_name", "dimension", "column_name", "issues", priority.alias("priority"),
+                         task.alias("task"), F.row_number().over(order).cast("int").alias("rank"))

@@ -36,6 +36,22 @@ def dense_ids(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str
             .drop("__pid", "__local", "__off"))
 
 
+def extend_ids(old: DataFrame, members: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),
+               base: int | Column = 0, id_col: str = "id") -> DataFrame:
+    """Members of ``old`` as they are, and those of ``members`` that are new: their ids
+    follow the greatest one of their group without gaps, in sort order.  A group without
+    old members starts at ``base``."""
+    key = [*group_cols, *order_cols]
+    known = old.select(*[F.col(c).alias(f"__k{i}") for i, c in enumerate(key)])
+    new = members.join(known, [F.col(c).eqNullSafe(F.col(f"__k{i}")) for i, c in enumerate(key)], "left_anti")
+    last = old.groupBy(*[F.col(c).alias(f"__g{i}") for i, c in enumerate(group_cols)]).agg(F.max(id_col).alias("__last"))
+    same_group = [F.col(c).eqNullSafe(F.col(f"__g{i}")) for i, c in enumerate(group_cols)] or F.lit(True)
+    start = F.coalesce(F.col("__last") + 1, base if isinstance(base, Column) else F.lit(base))
+    numbered = dense_ids(new.join(last, same_group, "left").withColumn("__start", start),
+                         order_cols, group_cols, F.col("__start"), id_col)
+    return old.unionByName(numbered.select(*members.columns, id_col))
+
+
 def lookup_id(fact: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]], dim_id: str, out: str,
               null_safe: bool = False) -> DataFrame:
     """Attach ``dim[dim_id]`` as ``out`` by matching fact columns to dimension columns."""

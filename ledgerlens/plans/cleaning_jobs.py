@@ -10,6 +10,7 @@ removed row under its output folder, and returns per-table row counts.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,14 +50,15 @@ def standardize_strings(spark: SparkSession, base_dir: str) -> DataFrame:
                            title_case_city("customer_city").alias("customer_city"))
 
 
-def canonical_seller_cities(merchants: DataFrame, mapping=CITY_VARIANTS) -> DataFrame:
-    std = merchants.withColumn("__std", title_case_city("seller_city"))
-    return C.canonicalize(std, "__std", mapping, "seller_city").drop("__std")
+def canonical_cities(df: DataFrame, column: str, mapping=CITY_VARIANTS) -> DataFrame:
+    """``column`` title-cased and mapped to canonical city names."""
+    std = df.withColumn("__std", title_case_city(column))
+    return C.canonicalize(std, "__std", mapping, column).drop("__std")
 
 
 def canonicalize_enum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seller cities title-cased and mapped to canonical names."""
-    return canonical_seller_cities(read_export(spark, base_dir, "merchants")).select("seller_id", "seller_city")
+    return canonical_cities(read_export(spark, base_dir, "merchants"), "seller_city").select("seller_id", "seller_city")
 
 
 def clean_place_names(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -297,6 +299,29 @@ def cascade_impact(spark: SparkSession, base_dir: str, blocklist=BLOCKLIST) -> D
         F.col("sellers").cast("long"), F.col("lines").cast("long"), F.col("orders").cast("long"))
 
 
+def invalid_city_shoppers(shoppers: DataFrame) -> DataFrame:
+    """Shoppers whose city is missing or no plain place name."""
+    city = F.col("customer_city")
+    return shoppers.where(city.isNull() | ~is_place_name(city))
+
+
+def cascade_impact_shoppers_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dry run: shoppers with an invalid city and products without category, with
+    the orders and raw lines that would go with them."""
+    lines = read_export(spark, base_dir, "order_lines").select("order_id", "product_id")
+    shoppers = K.keys_of(invalid_city_shoppers(read_export(spark, base_dir, "shoppers")), "customer_id")
+    orders = K.keep_keys(read_export(spark, base_dir, "shop_orders"), "customer_id", shoppers, "__key")
+    products = K.keys_of(read_export(spark, base_dir, "products").where(F.col(LABEL).isNull()), "product_id")
+    product_lines = K.keep_keys(lines, "product_id", products, "__key")
+    hits = {"shoppers": (shoppers, K.keys_of(orders, "order_id"), K.keep_keys(lines, "order_id", orders, "order_id")),
+            "products": (products, K.keys_of(product_lines, "order_id"), product_lines)}
+    rows = F.count(F.lit(1))
+    return reduce(lambda a, b: a.unionByName(b), [
+        keys.agg(rows.alias("affected")).crossJoin(hit_orders.agg(rows.alias("orders")))
+        .crossJoin(hit_lines.agg(rows.alias("lines"))).select(F.lit(entity).alias("entity"), "affected", "orders", "lines")
+        for entity, (keys, hit_orders, hit_lines) in hits.items()])
+
+
 def cascade_rare_category(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                           logged_at: dt.datetime | None = None) -> DataFrame:
     t = _tables(spark, base_dir)
@@ -315,8 +340,7 @@ def cascade_rare_category(spark: SparkSession, base_dir: str, out_dir: str | Non
 def cascade_invalid_pattern(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                             logged_at: dt.datetime | None = None) -> DataFrame:
     t = _tables(spark, base_dir)
-    city = F.col("customer_city")
-    bad = t["shoppers"].where(city.isNull() | ~is_place_name(city))
+    bad = invalid_city_shoppers(t["shoppers"])
     shoppers, gone_shoppers = K.split_by_keys(t["shoppers"], "customer_id", bad, "customer_id")
     orders, gone_orders = K.split_by_keys(t["shop_orders"], "customer_id", bad, "customer_id")
     lines, gone_lines = K.split_by_keys(t["order_lines"], "order_id", gone_orders, "order_id")
@@ -511,6 +535,19 @@ FROM (SELECT *, row_number() OVER w AS rn, count(*) OVER (PARTITION BY order_id,
 WHERE rn = 1
 """
 
+CASCADE_IMPACT_SHOPPERS_PRODUCTS_SQL = f"""
+WITH s AS (SELECT DISTINCT customer_id FROM shoppers WHERE customer_id IS NOT NULL
+           AND (customer_city IS NULL OR NOT regexp_full_match(customer_city, {SQL_PLACE_NAME_PATTERN}))),
+o AS (SELECT DISTINCT order_id FROM shop_orders WHERE customer_id IN (FROM s) AND order_id IS NOT NULL),
+p AS (SELECT DISTINCT product_id FROM products WHERE product_id IS NOT NULL AND product_category_name IS NULL)
+SELECT 'shoppers' AS entity, (SELECT count(*) FROM s) AS affected, (SELECT count(*) FROM o) AS orders,
+       (SELECT count(*) FROM order_lines WHERE order_id IN (FROM o)) AS lines
+UNION ALL
+SELECT 'products', (SELECT count(*) FROM p),
+       (SELECT count(DISTINCT order_id) FROM order_lines WHERE product_id IN (FROM p)),
+       (SELECT count(*) FROM order_lines WHERE product_id IN (FROM p))
+"""
+
 CASCADE_IMPACT_SQL = f"""
 WITH s AS (SELECT DISTINCT seller_id FROM merchants WHERE seller_city IN ({', '.join(f"'{b}'" for b in BLOCKLIST)}) AND seller_id IS NOT NULL)
 SELECT (SELECT CAST(count(*) AS BIGINT) FROM s) AS sellers,

@@ -28,7 +28,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text import is_place_name
 from ledgerlens.operators import audit as A
 from ledgerlens.operators import cascade as K
 from ledgerlens.operators import cleaning as C
@@ -62,14 +61,14 @@ def category_stage(products: DataFrame, lookup: DataFrame, lines: DataFrame, ord
         A.changed_cells(extended.where("promoted"), "promote_unknown_values", LABEL, LABEL,
                         F.lit(None).cast("string"), F.col(LABEL), "label used by several products", at),
         A.removed_rows(gone_products, "cascade_rare_category", "product_id", "one-off unknown label", at),
-        A.removed_rows(gone_lines, "cascade_rare_category", _line_key(), "product removed", at),
+        A.removed_rows(gone_lines, "cascade_rare_category", line_key(), "product removed", at),
         A.removed_rows(gone_orders, "cascade_rare_category", "order_id", "no lines left", at),
     ]
     return {"products": kept_products, "lookup": extended.drop("promoted"), "order_lines": kept_lines,
             "shop_orders": kept_orders, "audit": audit}
 
 
-def _line_key():
+def line_key():
     return F.concat_ws("|", "order_id", F.col("order_item_id").cast("string"))
 
 
@@ -104,7 +103,7 @@ def order_stage(orders: DataFrame, lines: DataFrame, at: dt.datetime) -> dict:
         audit.append(A.changed_cells(imputed.join(orders.select("order_id", F.col(c).alias(f"o_{c}")), "order_id"),
                                      "impute_timestamps", c, "order_id", f"o_{c}", c, "status group mean", at))
     audit.append(A.removed_rows(gone, "cascade_incomplete_rows", "order_id", "missing value after imputation", at))
-    audit.append(A.removed_rows(gone_lines, "cascade_incomplete_rows", _line_key(), "order removed", at))
+    audit.append(A.removed_rows(gone_lines, "cascade_incomplete_rows", line_key(), "order removed", at))
     for c in ("order_approved_at", "order_delivered_customer_date", "order_estimated_delivery_date"):
         audit.append(A.changed_cells(compared, "repair_chronology", c, "order_id", f"b_{c}", c,
                                      "moved relative to the carrier date", at))
@@ -134,7 +133,7 @@ def place_stage(merchants: DataFrame, lines: DataFrame, orders: DataFrame, at: d
     else:
         kept_orders, gone_orders = orders, orders.limit(0)
     renamed = kept.withColumn("__raw", F.col("seller_city")).withColumn("seller_city", F.col("__city"))
-    canon = CJ.canonical_seller_cities(renamed)
+    canon = CJ.canonical_cities(renamed, "seller_city")
     rows = canon.groupBy(*merchants.columns).agg((F.count(F.lit(1)) - 1).alias("__copies"))
     cleaned = rows.drop("__copies")
     audit = [A.changed_cells(renamed, "clean_seller_city", "seller_city", "seller_id", "__raw", "seller_city",
@@ -143,7 +142,7 @@ def place_stage(merchants: DataFrame, lines: DataFrame, orders: DataFrame, at: d
                              "title case and canonical name", at),
              A.removed_copies(rows, "collapse_repeats", "seller_id", "repeat of the same row", at, "__copies"),
              A.removed_rows(gone, "cascade_blocklist", "seller_id", "block-listed city", at),
-             A.removed_rows(gone_lines, "cascade_blocklist", _line_key(), "seller removed", at),
+             A.removed_rows(gone_lines, "cascade_blocklist", line_key(), "seller removed", at),
              A.removed_rows(gone_orders, "cascade_blocklist", "order_id", "no lines left", at)]
     return {"merchants": cleaned, "order_lines": kept_lines, "shop_orders": kept_orders, "audit": audit}
 
@@ -161,7 +160,52 @@ def clean_places_stage(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/merchants")
 
 
-def _cut(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def invalid_city_stage(shoppers: DataFrame, lines: DataFrame, orders: DataFrame, at: dt.datetime) -> dict:
+    """Delete shoppers with invalid cities with their orders and lines."""
+    step = "cascade_invalid_pattern"
+    bad = CJ.invalid_city_shoppers(shoppers)
+    shoppers, gone_shoppers = K.split_by_keys(shoppers, "customer_id", bad, "customer_id")
+    orders, gone_orders = K.split_by_keys(orders, "customer_id", bad, "customer_id")
+    lines, gone_lines = K.split_by_keys(lines, "order_id", gone_orders, "order_id")
+    return {"shoppers": shoppers, "shop_orders": orders, "order_lines": lines, "audit": [
+        A.removed_rows(gone_shoppers, step, "customer_id", "invalid city", at),
+        A.removed_rows(gone_orders, step, "order_id", "shopper removed", at),
+        A.removed_rows(gone_lines, step, line_key(), "order removed", at)]}
+
+
+def null_category_stage(products: DataFrame, lines: DataFrame, orders: DataFrame, at: dt.datetime) -> dict:
+    """Delete products without category with their lines and the orders left empty."""
+    step = "cascade_null_category"
+    doomed = products.where(F.col(LABEL).isNull())
+    lines, gone_lines = K.split_by_keys(lines, "product_id", doomed, "product_id")
+    orders, gone_orders = K.split_childless(orders, "order_id", lines, "order_id")
+    return {"products": products.where(F.col(LABEL).isNotNull()), "order_lines": lines, "shop_orders": orders, "audit": [
+        A.removed_rows(doomed, step, "product_id", "no category", at),
+        A.removed_rows(gone_lines, step, line_key(), "product removed", at),
+        A.removed_rows(gone_orders, step, "order_id", "no lines left", at)]}
+
+
+def replaced(df: DataFrame, column: str, changed: DataFrame, key: str, step: str, reason: str, at: dt.datetime
+             ) -> tuple[DataFrame, DataFrame]:
+    """``changed`` holds the old value as ``__raw``; returns it without, and its audit."""
+    return changed.select(*df.columns), A.changed_cells(changed, step, column, key, "__raw", column, reason, at)
+
+
+def clean_product_labels(products: DataFrame, at: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    labelled = products.withColumn("__raw", F.col(LABEL)).withColumn(LABEL, CJ.clean_label(LABEL))
+    return replaced(products, LABEL, labelled, "product_id", "normalize_labels",
+                    "digits and underscores removed, lower-cased, trimmed", at)
+
+
+def winsorize_stage(lines: DataFrame, at: dt.datetime) -> tuple[DataFrame, list[DataFrame]]:
+    """Lines with the measures of consensus outliers clipped, and the audit."""
+    flagged = OJ.consensus(lines).withColumns({f"__{c}": F.col(c) for c in OJ.MEASURES})
+    clipped = O.winsorize_flagged(flagged, list(OJ.MEASURES), "outlier", 0.01, 0.99)
+    return clipped.select(*lines.columns), [
+        A.changed_cells(clipped, "winsorize", c, line_key(), f"__{c}", c, "consensus outlier", at) for c in OJ.MEASURES]
+
+
+def rewritten(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write tables to the shared folder and read them back (lineage cut)."""
     return {k: spark.read.parquet(write_table(v, f"{folder}/{k}")) for k, v in tables.items()}
 
@@ -197,14 +241,9 @@ def clean_marketplace(spark: SparkSession, base_dir: str, out_dir: str | None =
     audit += st["audit"]
 
     # 2. seller cities repaired (block-listed sellers go in step 3); invalid shopper cities
-    city = F.col("customer_city")
-    bad = raw["shoppers"].where(city.isNull() | ~is_place_name(city))
-    shoppers, gone_shoppers = K.split_by_keys(raw["shoppers"], "customer_id", bad, "customer_id")
-    orders, gone_orders = K.split_by_keys(orders, "customer_id", bad, "customer_id")
-    lines, gone_lines = K.split_by_keys(lines, "order_id", gone_orders, "order_id")
-    audit += [A.removed_rows(gone_shoppers, "cascade_invalid_pattern", "customer_id", "invalid city", at),
-              A.removed_rows(gone_orders, "cascade_invalid_pattern", "order_id", "shopper removed", at),
-              A.removed_rows(gone_lines, "cascade_invalid_pattern", _line_key(), "order removed", at)]
+    st = invalid_city_stage(raw["shoppers"], lines, orders, at)
+    shoppers, orders, lines = st["shoppers"], st["shop_orders"], st["order_lines"]
+    audit += st["audit"]
 
     # 3. block-listed sellers (with the city repair)
     st = place_stage(raw["merchants"], lines, orders, at)
@@ -217,8 +256,8 @@ def clean_marketplace(spark: SparkSession, base_dir: str, out_dir: str | None =
     orders = orders.where(~bad_chrono & ~F.col("order_status").eqNullSafe("canceled"))
     lines, gone_lines = K.keep_keys(lines, "order_id", orders, "order_id"), K.drop_keys(lines, "order_id", orders, "order_id")
     audit += [A.removed_rows(gone, "cascade_bad_chronology_and_status", "order_id", "dispatched before purchase or canceled", at),
-              A.removed_rows(gone_lines, "cascade_bad_chronology_and_status", _line_key(), "order removed", at)]
-    cut = _cut(spark, {"orders": orders, "lines": lines, "products": products, "lookup": lookup,
+              A.removed_rows(gone_lines, "cascade_bad_chronology_and_status", line_key(), "order removed", at)]
+    cut = rewritten(spark, {"orders": orders, "lines": lines, "products": products, "lookup": lookup,
                        "merchants": merchants, "shoppers": shoppers}, f"{out}/_stage4")
     orders, lines, products, lookup, merchants, shoppers = (cut[k] for k in (
         "orders", "lines", "products", "lookup", "merchants", "shoppers"))
@@ -227,35 +266,24 @@ def clean_marketplace(spark: SparkSession, base_dir: str, out_dir: str | None =
     st = order_stage(orders, lines, at)
     orders, lines = st["shop_orders"], st["order_lines"]
     audit += st["audit"]
-    doomed = products.where(F.col(LABEL).isNull())
-    products = products.where(F.col(LABEL).isNotNull())
-    lines, gone_lines = K.split_by_keys(lines, "product_id", doomed, "product_id")
-    orders, gone_orders = K.split_childless(orders, "order_id", lines, "order_id")
-    audit += [A.removed_rows(doomed, "cascade_null_category", "product_id", "no category", at),
-              A.removed_rows(gone_lines, "cascade_null_category", _line_key(), "product removed", at),
-              A.removed_rows(gone_orders, "cascade_null_category", "order_id", "no lines left", at)]
-    cut = _cut(spark, {"orders": orders, "lines": lines, "products": products}, f"{out}/_stage6")
+    st = null_category_stage(products, lines, orders, at)
+    products, orders, lines = st["products"], st["shop_orders"], st["order_lines"]
+    audit += st["audit"]
+    cut = rewritten(spark, {"orders": orders, "lines": lines, "products": products}, f"{out}/_stage6")
     orders, lines, products = cut["orders"], cut["lines"], cut["products"]
 
     # 7. names
     titled = shoppers.withColumn("__raw", F.col("customer_city")).withColumn(
         "customer_city", CJ.title_case_city("customer_city"))
-    audit.append(A.changed_cells(titled, "title_case_city", "customer_city", "customer_id", "__raw",
-                                 "customer_city", "stripped and title-cased", at))
-    shoppers = titled.drop("__raw")
-    labelled = products.withColumn("__raw", F.col(LABEL)).withColumn(LABEL, CJ.clean_label(LABEL))
-    audit.append(A.changed_cells(labelled, "normalize_labels", LABEL, "product_id", "__raw", LABEL,
-                                 "digits and underscores removed, lower-cased, trimmed", at))
-    products = labelled.drop("__raw")
+    shoppers, entries = replaced(shoppers, "customer_city", titled, "customer_id", "title_case_city",
+                                 "stripped and title-cased", at)
+    audit.append(entries)
+    products, entries = clean_product_labels(products, at)
+    audit.append(entries)
 
     # 8. outliers among surviving lines
-    flagged = OJ.consensus(lines)
-    clipped = O.winsorize_flagged(flagged.withColumn("__p", F.col("price")).withColumn("__f", F.col("freight_value")),
-                                list(OJ.MEASURES), "outlier", 0.01, 0.99)
-    audit += [A.changed_cells(clipped, "winsorize", "price", _line_key(), "__p", "price", "consensus outlier", at),
-              A.changed_cells(clipped, "winsorize", "freight_value", _line_key(), "__f", "freight_value",
-                              "consensus outlier", at)]
-    lines = clipped.select(*lines.columns)
+    lines, entries = winsorize_stage(lines, at)
+    audit += entries
 
     # 9. repeated keys
     lines, again = _first_of_each_key(lines, CJ.LINE_KEY, CJ.LINE_ORDER, "deduplicate_lines", at)
@@ -272,7 +300,7 @@ def clean_marketplace(spark: SparkSession, base_dir: str, out_dir: str | None =
 
     final = {"shop_orders": orders.select(*CJ.ORDER_FIELDS), "order_lines": lines, "products": products,
              "shoppers": shoppers, "merchants": merchants, "category_names": lookup}
-    written = _cut(spark, final, f"{out}/cleaned")
+    written = rewritten(spark, final, f"{out}/cleaned")
     write_table(A.stack(spark, audit), f"{out}/audit")
     before = {k: raw[k] for k in final}
     return K.report(before, written)

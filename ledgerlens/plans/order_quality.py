@@ -17,7 +17,7 @@ no data-sized join back is needed except for the row-flag listing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import parse_timestamp_text, sql_parse_ts
@@ -54,25 +54,26 @@ def _unparseable(c: str) -> Column:
     return F.col(c).isNotNull() & (F.col(c) != "") & F.col(TYPED + c).isNull()
 
 
-def _invalid() -> Column:
+def order_invalid_cells() -> dict[str, Column]:
+    """Column -> its non-null value breaks a validity rule (needs ``with_row_rules``)."""
     cid = F.col("customer_id")
-    bad_customer = cid.isNotNull() & ((cid == "") | ~F.col("customer_known"))
-    return bad_customer | any_of([_unparseable(c) for c in ORDER_DATE_COLUMNS])
+    return {"customer_id": cid.isNotNull() & ((cid == "") | ~F.col("customer_known")),
+            **{c: _unparseable(c) for c in ORDER_DATE_COLUMNS}}
 
 
-def _with_row_rules(raw: DataFrame, shoppers: DataFrame) -> DataFrame:
+def with_row_rules(raw: DataFrame, shoppers: DataFrame) -> DataFrame:
     typed = flag_known_key(_typed_dates(raw), "customer_id", shoppers, "customer_id", "customer_known")
     stale, future = _stale_future()
     return typed.withColumns({
         "incomplete": any_of([F.col(c).isNull() for c in BUSINESS_COLUMNS]),
-        "invalid": _invalid(),
+        "invalid": any_of(list(order_invalid_cells().values())),
         "chronology_broken": _chronology_broken(),
         "untimely": stale | future,
     })
 
 
 def order_scorecard(raw: DataFrame, shoppers: DataFrame) -> DataFrame:
-    flagged = _with_row_rules(raw, shoppers)
+    flagged = with_row_rules(raw, shoppers)
     return Q.scorecard(flagged, TABLE, BUSINESS_COLUMNS,
                        {Q.VALIDITY: F.col("invalid"), Q.CONSISTENCY: F.col("chronology_broken"),
                         Q.TIMELINESS: F.col("untimely")},
@@ -124,7 +125,7 @@ def dq_timeliness(spark: SparkSession, base_dir: str, min_year: int = MIN_YEAR,
 def dq_row_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """One issue flag per raw order row and quality dimension."""
     flagged = Q.flag_duplicates(
-        _with_row_rules(_orders(spark, base_dir), read_export(spark, base_dir, "shoppers")),
+        with_row_rules(_orders(spark, base_dir), read_export(spark, base_dir, "shoppers")),
         ["order_id"], "duplicate")
     return flagged.select("order_id", "ingested_at", "incomplete", "duplicate", "invalid",
                           (F.col("duplicate") | F.col("chronology_broken")).alias("inconsistent"),
@@ -144,8 +145,7 @@ def dq_scorecard_document(spark: SparkSession, base_dir: str) -> DataFrame:
     """The scorecard as one JSON document with row and column counts."""
     orders = _orders(spark, base_dir)
     card = order_scorecard(orders, read_export(spark, base_dir, "shoppers"))
-    rows = orders.agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(TABLE))
-    return Q.scorecard_document(card, rows, columns=len(orders.columns))
+    return Q.scorecard_document(card, Q.table_size(orders, TABLE)).select("table_name", "document")
 
 
 TASKS = {Q.COMPLETENESS: "impute_or_drop", Q.VALIDITY: "repair_or_quarantine",
@@ -155,34 +155,10 @@ TASKS = {Q.COMPLETENESS: "impute_or_drop", Q.VALIDITY: "repair_or_quarantine",
 
 def dq_audit_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prioritised findings: one row per failing (dimension, column) with a task."""
-    orders = _orders(spark, base_dir)
-    shoppers = read_export(spark, base_dir, "shoppers")
-    flagged = _with_row_rules(orders, shoppers)
-    cid = F.col("customer_id")
-    per_column = [F.struct(F.lit(Q.COMPLETENESS).alias("dimension"), F.lit(c).alias("column_name"),
-                           F.count_if(F.col(c).isNull()).alias("issues")) for c in BUSINESS_COLUMNS]
-    per_column.append(F.struct(F.lit(Q.VALIDITY).alias("dimension"), F.lit("customer_id").alias("column_name"),
-                               F.count_if(cid.isNotNull() & ((cid == "") | ~F.col("customer_known")))
-                               .alias("issues")))
-    per_column += [F.struct(F.lit(Q.VALIDITY).alias("dimension"), F.lit(c).alias("column_name"),
-                            F.count_if(_unparseable(c)).alias("issues")) for c in ORDER_DATE_COLUMNS]
-    column_counts = flagged.agg(F.array(*per_column).alias("a")).select(F.inline("a"))
-    card = order_scorecard(orders, shoppers)
-    whole = (card.where(F.col("dimension").isin(Q.UNIQUENESS, Q.CONSISTENCY, Q.TIMELINESS))
-             .select("dimension", F.lit(None).cast("string").alias("column_name"), "issues"))
-    findings = column_counts.unionByName(whole).where(F.col("issues") > 0)
-    scores = card.select("dimension", "score")
-    task = F.create_map(*[x for kv in TASKS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    ranked = findings.join(F.broadcast(scores), "dimension").select(
-        "dimension", "column_name", F.col("issues").cast("long").alias("issues"),
-        F.when(F.col("score") < Q.YELLOW_AT, "high").when(F.col("score") < Q.GREEN_AT, "medium")
-        .otherwise("low").alias("priority"),
-        task[F.col("dimension")].alias("task"))
-    # The findings frame is bounded by the number of columns, so ranking it in
-    # one partition is cheap.
-    order = Window.orderBy(F.col("issues").desc(), F.col("dimension").asc(),
-                           F.col("column_name").asc_nulls_first())
-    return ranked.withColumn("rank", F.row_number().over(order).cast("int"))
+    orders, shoppers = _orders(spark, base_dir), read_export(spark, base_dir, "shoppers")
+    per_column = Q.column_issues(with_row_rules(orders, shoppers), TABLE, BUSINESS_COLUMNS, order_invalid_cells())
+    task = F.create_map(*[F.lit(x) for kv in TASKS.items() for x in kv])[F.col("dimension")]
+    return Q.rank_findings(per_column, order_scorecard(orders, shoppers), task).drop("table_name")
 
 
 def dq_violation_counts(spark: SparkSession, base_dir: str) -> DataFrame:

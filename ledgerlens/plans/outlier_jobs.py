@@ -8,12 +8,12 @@ forest flagging the most isolated 2 %.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import forest as IF
 from ledgerlens.operators import outliers as O
+from ledgerlens.operators.lof import lof_scores
 from ledgerlens.plans.typed import TYPED_LINES_SQL, typed_lines
 from ledgerlens.session import cut_lineage
 from ledgerlens.sources.marketplace import read_export
@@ -75,12 +75,14 @@ def standardized_measures(lines: DataFrame) -> tuple[DataFrame, list[str], int]:
 
 
 def forest_scored(lines: DataFrame, share: float = FOREST_SHARE, seed: int = 42) -> DataFrame:
-    """Lines with ``score`` and ``forest_flag`` (score above the (1 - share) quantile)."""
+    """Lines with ``score`` and ``forest_flag`` (score above the (1 - share) quantile).
+
+    The scored lines are stored, so that the quantile and what follows read them back."""
     feats, names, rows = standardized_measures(lines)
     nodes = IF.train(feats, names, rows, FOREST_TREES, FOREST_SAMPLE, FOREST_HEIGHT, seed)
-    scored = IF.score(feats, names, nodes, FOREST_SAMPLE).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = cut_lineage(IF.score(feats, names, nodes, FOREST_SAMPLE).drop(*names))
     cut = scored.agg(F.percentile_approx("score", 1.0 - share, O.APPROX_ACCURACY).alias("cut")).first()["cut"]
-    return scored.withColumn("forest_flag", F.col("score") > F.lit(cut)).drop(*names)
+    return scored.withColumn("forest_flag", F.col("score") > F.lit(cut))
 
 
 def outliers_isolation_forest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,9 +92,8 @@ def outliers_isolation_forest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def consensus(lines: DataFrame) -> DataFrame:
     """Lines with the three detector flags, their vote count and ``outlier``."""
-    flagged = O.flag_iqr(lines, MEASURES, IQR_MULTIPLIER)
+    flagged = O.flag_iqr(forest_scored(lines), MEASURES, IQR_MULTIPLIER)
     flagged = O.flag_modified_zscore(flagged, MEASURES, MZ_THRESHOLD)
-    flagged = forest_scored(flagged)
     votes = (F.col("iqr_flag").cast("int") + F.col("mz_flag").cast("int") + F.col("forest_flag").cast("int"))
     return flagged.withColumn("votes", votes).withColumn("outlier", F.col("votes") >= 2)
 
@@ -153,7 +154,7 @@ def product_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    feats = product_features(spark, base_dir)
+    feats = cut_lineage(product_features(spark, base_dir))
     z = O.standardize(feats, ["log_price", "log_freight"], ["z_price", "z_freight"])
     return z.select("product_id", "seller_id", "z_price", "z_freight")
 
@@ -242,11 +243,10 @@ LOF_SHARE = 0.05
 def outliers_lof(spark: SparkSession, base_dir: str, k: int = LOF_NEIGHBOURS, share: float = LOF_SHARE) -> DataFrame:
     """Local outlier factor of every line over standardised price and freight;
     flags lof above the (1 - share) percentile of all rows' lof."""
-    from ledgerlens.operators.lof import lof_scores
     feats, names, _ = standardized_measures(typed_lines(spark, base_dir))
     scores = lof_scores(feats.select(*names), names[0], names[1], k)
     # Materialised once: floating sums may differ in the last bit between two
     # evaluations, and the cut and the flags must see the same values.
     scored = cut_lineage(feats.join(scores, names).select(*ID_COLUMNS, "lof"))
-    cut = scored.agg(F.percentile("lof", 1.0 - share).alias("c")).first()["c"]
+    cut = O.exact_percentile(scored, "lof", 1.0 - share)
     return scored.withColumn("flagged", F.col("lof") > F.lit(cut))

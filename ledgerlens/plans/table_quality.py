@@ -17,10 +17,21 @@ from ledgerlens.operators.rules import (
     any_of, breaks_allowed_values, breaks_pattern, flag_known_key, not_lower, not_trimmed, not_upper)
 from ledgerlens.plans import order_quality as OQ
 from ledgerlens.session import run_folder
-from ledgerlens.sources.marketplace import TABLES, read_export, write_table
+from ledgerlens.sources.marketplace import TABLES, read_export, read_exports, write_table
 
 CARD_COLUMNS = ("dimension", "score", "issues", "status")
 LINE_RULES = ("bad_order", "bad_product", "bad_seller", "bad_limit", "bad_price", "bad_freight")
+LABEL = "product_category_name"
+Tables = dict[str, DataFrame]
+# The columns whose null cells count for Completeness.
+SCORED_COLUMNS = {
+    "shop_orders": OQ.BUSINESS_COLUMNS,
+    "order_lines": ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"),
+    "products": ("product_id", LABEL),
+    "shoppers": ("customer_id", "customer_city", "customer_state"),
+    "merchants": ("seller_id", "seller_city", "seller_state"),
+    "category_names": (LABEL, "product_category_name_english"),
+}
 
 
 # --- order lines --------------------------------------------------------------
@@ -52,24 +63,17 @@ def flag_line_rules(lines: DataFrame, orders: DataFrame, products: DataFrame,
     return flagged.withColumn("reasons", F.array_sort(reasons))
 
 
-def line_invalid_present() -> Column:
-    """A rule broken by a non-null value (null values never count here)."""
-    return any_of([
-        F.col("order_id").isNotNull() & F.col("bad_order"),
-        F.col("product_id").isNotNull() & F.col("bad_product"),
-        F.col("seller_id").isNotNull() & F.col("bad_seller"),
-        F.col("shipping_limit_date").isNotNull() & F.col("bad_limit"),
-        F.col("bad_price"), F.col("bad_freight")])
+def line_invalid_cells() -> dict[str, Column]:
+    """Column -> its non-null value breaks a rule (needs ``flag_line_rules``)."""
+    rule_of = {"order_id": "bad_order", "product_id": "bad_product", "seller_id": "bad_seller",
+               "shipping_limit_date": "bad_limit", "price": "bad_price", "freight_value": "bad_freight"}
+    return {c: F.col(c).isNotNull() & F.col(rule) for c, rule in rule_of.items()}
 
 
-def lines_card(spark: SparkSession, base_dir: str) -> DataFrame:
-    flagged = flag_line_rules(read_export(spark, base_dir, "order_lines"),
-                              read_export(spark, base_dir, "shop_orders"),
-                              read_export(spark, base_dir, "products"),
-                              read_export(spark, base_dir, "merchants"))
-    return Q.scorecard(flagged, "order_lines",
-                       ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"),
-                       {Q.VALIDITY: line_invalid_present(), Q.CONSISTENCY: F.lit(False)},
+def lines_card(t: Tables) -> DataFrame:
+    flagged = flag_line_rules(t["order_lines"], t["shop_orders"], t["products"], t["merchants"])
+    return Q.scorecard(flagged, "order_lines", SCORED_COLUMNS["order_lines"],
+                       {Q.VALIDITY: any_of(list(line_invalid_cells().values())), Q.CONSISTENCY: F.lit(False)},
                        key=["order_id", "order_item_id"], key_or=[Q.CONSISTENCY])
 
 
@@ -89,35 +93,32 @@ def label_invalid(label: str = "product_category_name", in_lookup: str = "in_loo
     return c.isNotNull() & (~F.col(in_lookup) | c.contains("_") | breaks_pattern(c))
 
 
-def products_card(spark: SparkSession, base_dir: str) -> DataFrame:
-    products = flag_label_lookup(read_export(spark, base_dir, "products"),
-                                 read_export(spark, base_dir, "category_names"))
-    label = "product_category_name"
-    return Q.scorecard(products, "products", ("product_id", label),
-                       {Q.VALIDITY: label_invalid(), Q.CONSISTENCY: not_lower(label) | not_trimmed(label)},
+def products_card(t: Tables) -> DataFrame:
+    products = flag_label_lookup(t["products"], t["category_names"])
+    return Q.scorecard(products, "products", SCORED_COLUMNS["products"],
+                       {Q.VALIDITY: label_invalid(), Q.CONSISTENCY: not_lower(LABEL) | not_trimmed(LABEL)},
                        key=["product_id"], key_or=[Q.CONSISTENCY])
 
 
 # --- shoppers and merchants ---------------------------------------------------
 
-def shoppers_card(spark: SparkSession, base_dir: str) -> DataFrame:
-    shoppers = read_export(spark, base_dir, "shoppers")
+def shoppers_card(t: Tables) -> DataFrame:
     cells = OQ.shopper_invalid_cells()
-    return Q.scorecard(shoppers, "shoppers", ("customer_id", "customer_city", "customer_state"),
+    return Q.scorecard(t["shoppers"], "shoppers", SCORED_COLUMNS["shoppers"],
                        {Q.VALIDITY: any_of(list(cells.values())),
                         Q.CONSISTENCY: not_upper("customer_state") | not_trimmed("customer_state")
                         | not_trimmed("customer_city")},
                        key=["customer_id"], key_or=[Q.CONSISTENCY])
 
 
-def merchant_invalid() -> Column:
-    return breaks_pattern("seller_city") | breaks_allowed_values("seller_state", ignore_case=True)
+def merchant_invalid_cells() -> dict[str, Column]:
+    return {"seller_city": breaks_pattern("seller_city"),
+            "seller_state": breaks_allowed_values("seller_state", ignore_case=True)}
 
 
-def merchants_card(spark: SparkSession, base_dir: str) -> DataFrame:
-    merchants = read_export(spark, base_dir, "merchants")
-    return Q.scorecard(merchants, "merchants", ("seller_id", "seller_city", "seller_state"),
-                       {Q.VALIDITY: merchant_invalid(),
+def merchants_card(t: Tables) -> DataFrame:
+    return Q.scorecard(t["merchants"], "merchants", SCORED_COLUMNS["merchants"],
+                       {Q.VALIDITY: any_of(list(merchant_invalid_cells().values())),
                         Q.CONSISTENCY: not_upper("seller_state") | not_trimmed("seller_state")
                         | not_trimmed("seller_city")},
                        key=["seller_id"], key_or=[Q.CONSISTENCY])
@@ -125,11 +126,15 @@ def merchants_card(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- category lookup ----------------------------------------------------------
 
-def category_card(spark: SparkSession, base_dir: str) -> DataFrame:
-    cols = ("product_category_name", "product_category_name_english")
-    lookup = Q.flag_duplicates(read_export(spark, base_dir, "category_names"),
-                               ["product_category_name"], "label_repeated")
-    invalid = any_of([F.col(c).isNotNull() & (F.col(c).contains("_") | breaks_pattern(c)) for c in cols])
+def lookup_invalid_cells() -> dict[str, Column]:
+    return {c: F.col(c).isNotNull() & (F.col(c).contains("_") | breaks_pattern(c))
+            for c in SCORED_COLUMNS["category_names"]}
+
+
+def category_card(t: Tables) -> DataFrame:
+    cols = SCORED_COLUMNS["category_names"]
+    lookup = Q.flag_duplicates(t["category_names"], ["product_category_name"], "label_repeated")
+    invalid = any_of(list(lookup_invalid_cells().values()))
     inconsistent = F.col("label_repeated") | any_of([not_lower(c) | not_trimmed(c) for c in cols])
     return Q.scorecard(lookup, "category_names", cols,
                        {Q.VALIDITY: invalid, Q.CONSISTENCY: inconsistent}, key=list(cols))
@@ -138,33 +143,34 @@ def category_card(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- jobs ---------------------------------------------------------------------
 
 def dq_scorecard_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lines_card(spark, base_dir).select(*CARD_COLUMNS)
+    return lines_card(read_exports(spark, base_dir)).select(*CARD_COLUMNS)
 
 
 def dq_scorecard_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return products_card(spark, base_dir).select(*CARD_COLUMNS)
+    return products_card(read_exports(spark, base_dir)).select(*CARD_COLUMNS)
 
 
 def dq_scorecard_shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return shoppers_card(spark, base_dir).select(*CARD_COLUMNS)
+    return shoppers_card(read_exports(spark, base_dir)).select(*CARD_COLUMNS)
 
 
 def dq_scorecard_merchants(spark: SparkSession, base_dir: str) -> DataFrame:
-    return merchants_card(spark, base_dir).select(*CARD_COLUMNS)
+    return merchants_card(read_exports(spark, base_dir)).select(*CARD_COLUMNS)
 
 
 def dq_scorecard_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    return category_card(spark, base_dir).select(*CARD_COLUMNS)
+    return category_card(read_exports(spark, base_dir)).select(*CARD_COLUMNS)
+
+
+def scorecards(t: Tables) -> DataFrame:
+    """The scorecards of the six tables stacked (25 rows)."""
+    cards = [OQ.order_scorecard(t["shop_orders"], t["shoppers"]), lines_card(t), products_card(t),
+             shoppers_card(t), merchants_card(t), category_card(t)]
+    return Q.stack(cards)
 
 
 def all_scorecards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The six scorecards stacked (25 rows)."""
-    cards = [OQ.dq_scorecard(spark, base_dir), lines_card(spark, base_dir), products_card(spark, base_dir),
-             shoppers_card(spark, base_dir), merchants_card(spark, base_dir), category_card(spark, base_dir)]
-    out = cards[0]
-    for c in cards[1:]:
-        out = out.unionByName(c)
-    return out
+    return scorecards(read_exports(spark, base_dir))
 
 
 def assess_marketplace_quality(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ COUNTS = ["n", *[f"null_{i}" for i in range(len(OQ.BUSINESS_COLUMNS))], "invalid
 def start(spark: SparkSession, source_dir: str, shoppers_dir: str, sink: str, checkpoint: str,
           file_glob: str | None = None, max_files_per_trigger: int | None = None):
     orders = stream_export(spark, source_dir, "shop_orders", file_glob, max_files_per_trigger)
-    flagged = OQ._with_row_rules(orders, read_export(spark, shoppers_dir, "shoppers"))
+    flagged = OQ.with_row_rules(orders, read_export(spark, shoppers_dir, "shoppers"))
     per_key = flagged.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(OQ.BUSINESS_COLUMNS)],

@@ -112,8 +112,10 @@ def test_lof_matches_brute_force_with_repeats(spark):
     pts = np.concatenate([pts, pts[:25]]).tolist()
     df = spark.createDataFrame([tuple(p) for p in pts], "x double, y double")
     got = {(r.x, r.y): r.lof for r in lof_scores(df, "x", "y", 20).collect()}
-    for p, want in zip(pts, _brute_lof(pts, 20)):
+    tiled = {(r.x, r.y): r.lof for r in lof_scores(df, "x", "y", 5, tile_points=12).collect()}
+    for p, want, want_few in zip(pts, _brute_lof(pts, 20), _brute_lof(pts, 5)):
         assert math.isclose(got[tuple(p)], want, rel_tol=1e-9)
+        assert math.isclose(tiled[tuple(p)], want_few, rel_tol=1e-9)
 
 
 def test_lof_job_flags_top_five_percent(spark):
@@ -122,3 +124,13 @@ def test_lof_job_flags_top_five_percent(spark):
     # strictly above the interpolated 95th percentile: at most 5 % plus one row
     assert 0.0 < share <= 0.05 + 1.0 / len(rows)
     assert len(rows) == OJ.typed_lines(spark, data_dir("odd")).count()
+
+
+def test_exact_percentile_narrows_down_to_the_same_value(spark):
+    import numpy as np
+    rng = np.random.default_rng(3)
+    values = [float(v) for v in np.concatenate([rng.normal(0, 1, 4000), np.full(1500, 0.25)])]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,), (float("nan"),)], "v double")
+    for share in (0.0, 0.3, 0.5, 0.6, 0.95, 1.0):
+        assert math.isclose(O.exact_percentile(df, "v", share, held=100), np.quantile(values, share), abs_tol=1e-12)
+    assert O.exact_percentile(df.limit(0), "v", 0.5) is None

@@ -13,6 +13,7 @@ CASES = [
     (SJ.fact_table, SJ.FACT_TABLE_SQL),
     (SJ.fact_grain_dedup, SJ.FACT_GRAIN_DEDUP_SQL),
     (SJ.star_rollup, SJ.STAR_ROLLUP_SQL),
+    (SJ.delivery_performance, SJ.DELIVERY_PERFORMANCE_SQL),
     (SJ.revenue_by_seller_geo_category, SJ.REVENUE_BY_SELLER_GEO_CATEGORY_SQL),
 ]
 
@@ -74,3 +75,24 @@ def test_star_constraints_find_planted_violations(spark):
     assert rows[("dim_time_purchase", "not_null:ts")] == 2
     assert rows[("fact", "fk:id_delivered")] == 1
     assert rows[("fact", "fk:id_purchase")] == 0
+
+
+def test_new_members_follow_the_old_ones(spark):
+    old = spark.createDataFrame([("a", "k", 7), ("a", "m", 8), ("b", None, 3)], "g string, v string, id int")
+    members = spark.createDataFrame([("a", "c"), ("a", "m"), ("a", "z"), ("b", None), ("b", "x"), ("c", "q")],
+                                    "g string, v string")
+    got = {(r.g, r.v): r.id for r in ST.extend_ids(old, members, ["v"], ["g"], 100).collect()}
+    assert got == {("a", "k"): 7, ("a", "m"): 8, ("a", "c"): 9, ("a", "z"): 10,
+                   ("b", None): 3, ("b", "x"): 4, ("c", "q"): 100}
+
+
+def test_refresh_keeps_ids_and_can_be_repeated(spark, tmp_path):
+    base, out = data_dir("odd"), str(tmp_path)
+    fact = SJ.refresh_star_schema(spark, base, out)
+    first, current = (spark.read.parquet(f"{out}/{load}/dim_time") for load in ("first", "current"))
+    assert 0 < first.count() < current.count()
+    assert first.join(current, ["dimension", "ts", "id"], "left_anti").isEmpty()
+    assert current.groupBy("dimension", "id").count().where("count > 1").isEmpty()
+    again = SJ.load_star(spark, SJ.denormalize_items(spark, base), SJ.read_export(spark, base, "category_names"),
+                         f"{out}/again", f"{out}/current")
+    assert again.exceptAll(fact).isEmpty() and fact.exceptAll(again).isEmpty()
