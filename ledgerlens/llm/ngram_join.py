@@ -89,7 +89,7 @@ def part_keys(codes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.n
         code, of = codes[used], text[used]
         part = base[of] + ((code >> np.uint64(32)) * parts[of].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
         count = np.bincount(part, minlength=base[-1])
-        sums = np.append(np.uint64(0), np.cumsum(mix(code + np.uint64(level is not own))))
+        sums = np.append(np.uint64(0), np.cumsum(mix(code)))
         edge = np.append(0, np.cumsum(count))
         total = np.diff(sums[edge])
         whose = np.repeat(np.arange(len(sizes)), parts)
