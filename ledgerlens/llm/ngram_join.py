@@ -188,12 +188,14 @@ def _joined(docs: DataFrame, classes: DataFrame, on: str, rows: int) -> DataFram
 
 
 def join_ngrams(docs: DataFrame, n: int = 4, percent: int = 85, key: str = "doc_id",
-                text: str = "text", keep: list[str] | None = None) -> DataFrame:
+                text: str = "text", keep: list[str] | None = None,
+                group: str | None = None) -> DataFrame:
     """Return ``key``, ``n_shingles`` and ``component_id``, the lowest key that links reach.
 
     Two documents link if their sets share ``percent`` of their union or more.  Words
     are in lower case (A-Z).  Documents without words have no n-grams and link with
     nothing, so they are components of their own.  Repeated keys and rows all return.
+    ``group`` names a further column that tells components apart where keys repeat.
     """
     texts = docs.select(F.col(text).alias("text"))
     keep = keep or []
@@ -242,4 +244,5 @@ def join_ngrams(docs: DataFrame, n: int = 4, percent: int = 85, key: str = "doc_
         .withColumn("_group", F.coalesce("component", "class")).drop("node", "component")
     lowest = whole.where("n_shingles > 0").groupBy(F.col("_group").alias("_g")).agg(F.min(key).alias("_low"))
     return (whole.join(lowest, (F.col("_group") == F.col("_g")) & (F.col("n_shingles") > 0), "left")
-            .select(key, "n_shingles", F.coalesce("_low", key).alias("component_id"), *keep))
+            .select(key, "n_shingles", F.coalesce("_low", key).alias("component_id"), *keep,
+                    *([F.col("_group").alias(group)] if group else [])))
