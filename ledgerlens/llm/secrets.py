@@ -34,8 +34,12 @@ BASE_RULES = [
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 ]
-#: Headers of private keys, beside the base rules.
-MORE_RULES = [Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----")]
+#: Private keys, beside the base rules: up to the matching end line or, without one, as far
+#: as the lines are a key's.
+MORE_RULES = [Rule("private_key", r"-----BEGIN ([A-Z ]{0,40})PRIVATE KEY-----"
+                   r"(?:[^-]*+(?:-{1,4}(?!-)[^-]*+)*+-----END \1PRIVATE KEY-----"
+                   r"|(?:(?:\s|\\[nr])*+(?:(?:Proc-Type|DEK-Info): [^\r\n]*+|[A-Za-z0-9+/=]{16,}+))*+"
+                   r"(?:(?:\r?\n|\\n)[A-Za-z0-9+/=]++(?![^\s\\]))?)", version=2)]
 
 LEDGER = "blob string, kind string, version int, spans array<struct<start:long,end:long>>"
 
