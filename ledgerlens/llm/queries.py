@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (mixing, neighbours, ngram_join, packing, quality, secrets, sharding,
+from ledgerlens.llm import (licenses, manifest, mixing, neighbours, ngram_join, packing, quality, secrets, sharding,
                             suffix_dedup, surrogates, toxicity)
 
 SHARDS = 24
@@ -108,3 +108,47 @@ def replace_document_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     out = surrogates.replace_personal_data(docs, SECRET)
     return out.select("doc_id", F.size("entities").cast("long").alias("n_entities"), "text", "entities")
+
+
+def find_document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The license phrases and notices of every document.
+
+    ``score`` is 1 with a phrase, otherwise the greatest share of a notice that was found."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    found = licenses.find_licenses(docs).select("doc_id", "licenses.*")
+    starts = F.transform("places", lambda p: p["start"])
+    of_phrases = F.transform("places", lambda p: p["label"])
+    of_notices = F.transform("matches", lambda m: m["label"])
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), listed(of_phrases).alias("base_labels"),
+        listed(F.concat(of_phrases, of_notices)).alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(
+            F.array_max(F.transform("matches", lambda m: m["share"])), F.lit(0.0))).alias("score"))
+
+
+#: What a document's leaf in the manifest is the hash of.
+MANIFEST_FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def prove_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's proof in a manifest with a tree for each language, tried on changed texts.
+
+    To show that changes are found, the texts of a third of all ids are put in lower case
+    (A-Z) before they are checked."""
+    docs = read_table(spark, base_dir, "documents").select(*MANIFEST_FIELDS)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.lit(False))
+    now = F.when(tampered, F.translate("text", letters, letters.lower())).otherwise(F.col("text"))
+    proven = manifest.prove_rows(docs, MANIFEST_FIELDS, "lang", "doc_id", {"text": now})
+
+    def digest(c: str) -> Column:
+        return F.lower(F.hex(c)).alias(c)
+
+    return proven.select(F.col("order").alias("doc_id"), digest("leaf"), digest("subroot"), digest("root"),
+                         F.sha2(F.lower(F.hex("proof")), 256).alias("proof_sha256"),
+                         digest("folded").alias("folded_root"), "verified")
