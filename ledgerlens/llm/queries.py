@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (licenses, manifest, mixing, neighbours, ngram_join, packing, quality, secrets, sharding,
+from ledgerlens.llm import (divergence, licenses, manifest, mixing, neighbours, ngram_join, packing, quality, secrets, sharding,
                             suffix_dedup, surrogates, toxicity)
 
 SHARDS = 24
@@ -152,3 +152,8 @@ def prove_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return proven.select(F.col("order").alias("doc_id"), digest("leaf"), digest("subroot"), digest("root"),
                          F.sha2(F.lower(F.hex("proof")), 256).alias("proof_sha256"),
                          digest("folded").alias("folded_root"), "verified")
+
+
+def audit_document_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the words of each source are from those of other sources and of its language."""
+    return divergence.audit_sources(read_table(spark, base_dir, "documents"))
