@@ -32,10 +32,11 @@ def type_orders(raw: DataFrame) -> DataFrame:
                       "ingested_at", failures.cast("int").alias("parse_failures"))
 
 
-def type_lines(raw: DataFrame) -> DataFrame:
+def type_lines(raw: DataFrame, *kept: str) -> DataFrame:
+    """Typed lines, with the columns ``kept`` as they are."""
     return raw.select("order_id", "order_item_id", "product_id", "seller_id",
                       parse_timestamp_text("shipping_limit_date").alias("shipping_limit_date"),
-                      nan_to_null("price"), nan_to_null("freight_value"), "ingested_at")
+                      nan_to_null("price"), nan_to_null("freight_value"), "ingested_at", *kept)
 
 
 def current_orders(raw: DataFrame) -> DataFrame:
