@@ -14,7 +14,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import stored
@@ -25,6 +26,8 @@ from ledgerlens.llm.words import Block, blocks, mix, text_measures
 BLOCK = 1000
 #: Documents whose keys a task holds at a time.
 BATCH = 2000
+#: N-grams whose keys meet in a bucket, about.
+BUCKET = 2_000_000
 #: Up to so many class ids are sent to every task; beyond, the tables are shuffled.
 MOST_SENT = 2_000_000
 _COLUMNS = 4096
@@ -103,41 +106,107 @@ def part_keys(codes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.n
     return np.concatenate(keys), np.concatenate(sets)
 
 
-def _candidates(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between classes that share a part."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(at, BATCH) for b in batches for at in range(0, b.num_rows, BATCH)):
-            keys, classes, done = [], [], np.zeros(0, np.int64)
-            for block in blocks(batch.column(0), lower=True):
-                codes, bounds = gram_sets(block, n)
-                own = _class_of(codes, bounds)
-                key, whose = part_keys(codes, bounds, percent)
-                first = np.zeros(len(own), bool)
-                first[np.unique(own, return_index=True)[1]] = True
-                first &= ~np.isin(own, done)
-                done = np.append(done, own[first])
-                use = first[whose]
-                keys.append(key[use])
-                classes.append(own[whose[use]])
-            if not keys:
-                continue
-            key, own = np.concatenate(keys).view(np.int64), np.concatenate(classes)
-            # Within a batch, a key that repeats links to its first class here already.
-            order = np.argsort(key, kind="stable")
-            key, own = key[order], own[order]
-            start = np.ones(len(key), bool)
-            start[1:] = key[1:] != key[:-1]
-            hub = own[np.flatnonzero(start)[np.cumsum(start) - 1]] if len(key) else own
-            pairs = np.unique(np.stack([own[~start], hub[~start]]), axis=1)
-            first = np.concatenate([key[start], mix(pairs.sum(axis=0).view(np.uint64)).view(np.int64)])
-            other = np.concatenate([np.zeros(int(start.sum()), np.int64), pairs[1]])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(first), pa.array(np.append(own[start], pairs[0])),
-                 pa.array(other, mask=np.arange(len(other)) < start.sum())], ["key", "a", "b"])
-
-    rows = docs.select("text").mapInArrow(run, "key long, a long, b long")
-    lowest = F.min("a").over(Window.partitionBy("key"))
-    return rows.select("a", F.coalesce("b", lowest).alias("b")).where("a != b")
+#: What tasks pass on: the keys of a batch that fall in a bucket, in order, as 40 bits and the
+#: place of their class in the batch; the batch's classes; or links found within the batch.
+_PACKED = "bucket int, batch long, keys binary, places binary, a array<long>, b array<long>"
+
+
+def _packed_keys(batches: Iterator[pa.RecordBatch], n: int, percent: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """The part keys of all classes, seven bytes each."""
+    schema = pa.schema([("bucket", pa.int32()), ("batch", pa.int64()), ("keys", pa.binary()), ("places", pa.binary()),
+                        ("a", pa.list_(pa.int64())), ("b", pa.list_(pa.int64()))])
+    for batch in (b.slice(at, BATCH) for b in batches for at in range(0, b.num_rows, BATCH)):
+        keys, places, done = [], [], np.zeros(0, np.int64)
+        for block in blocks(batch.column(0), lower=True):
+            codes, bounds = gram_sets(block, n)
+            own = _class_of(codes, bounds)
+            key, whose = part_keys(codes, bounds, percent)
+            first = np.zeros(len(own), bool)
+            first[np.unique(own, return_index=True)[1]] = True
+            first &= ~np.isin(own, done)
+            place = len(done) + np.cumsum(first) - 1
+            done = np.append(done, own[first])
+            use = first[whose]
+            keys.append(key[use])
+            places.append(place[whose[use]])
+        key = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        if not len(key):
+            continue
+        place = np.concatenate(places)
+        order = np.argsort(key, kind="stable")
+        key, place = key[order], place[order]
+        # A key that repeats here links to its first class at once, and travels once.
+        start = np.ones(len(key), bool)
+        start[1:] = key[1:] != key[:-1]
+        hub = place[np.flatnonzero(start)[np.cumsum(start) - 1]]
+        links = np.unique(np.stack([place[~start], hub[~start]]), axis=1)
+        key, place = key[start], place[start]
+        number = int(mix(mix(done.view(np.uint64)) + np.arange(len(done), dtype=np.uint64)).sum(dtype=np.uint64)
+                     .astype(np.int64))
+        edges = np.searchsorted(key >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+        rest = key << np.uint64(bits)
+        high, low = (rest >> np.uint64(32)).astype(np.uint32), (rest >> np.uint64(24)).astype(np.uint8)
+        place = place.astype(np.uint16)
+        used = np.flatnonzero(np.diff(edges))
+        rows = [{"bucket": b, "batch": number, "keys": high[edges[b]:edges[b + 1]].tobytes() + low[edges[b]:edges[b + 1]].tobytes(),
+                 "places": place[edges[b]:edges[b + 1]].tobytes()} for b in used.tolist()]
+        rows.append({"bucket": number % (1 << bits), "batch": number, "a": done})
+        rows.append({"bucket": number % (1 << bits), "a": done[links[0]], "b": done[links[1]]})
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _shared_keys(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the batches whose keys meet in a bucket; rows without keys pass through."""
+    schema = pa.schema([("batch", pa.int64()), ("place", pa.int32()), ("other", pa.int64()), ("spot", pa.int32()),
+                        ("a", pa.list_(pa.int64())), ("b", pa.list_(pa.int64()))])
+
+    def links(parts: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
+        sizes = [len(p[2]) // 2 for p in parts]
+        key = np.concatenate([np.frombuffer(k, np.uint32, n).astype(np.uint64) << np.uint64(8)
+                              | np.frombuffer(k, np.uint8, n, 4 * n) for (_, k, _), n in zip(parts, sizes)])
+        order = np.argsort(key, kind="stable")
+        again = np.flatnonzero(np.diff(key[order]) == 0) + 1
+        start = np.ones(len(key), bool)
+        start[again] = False
+        hub = order[np.flatnonzero(start)[np.cumsum(start)[again] - 1]]
+        batch = np.repeat(np.array([p[0] for p in parts]), sizes)
+        place = np.concatenate([np.frombuffer(p[2], np.uint16) for p in parts]).astype(np.int32)
+        found = np.unique(np.stack([batch[order[again]], place[order[again]], batch[hub], place[hub]]), axis=1)
+        empty = pa.nulls(found.shape[1], pa.list_(pa.int64()))
+        return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1].astype(np.int32)), pa.array(found[2]),
+                                           pa.array(found[3].astype(np.int32)), empty, empty], schema=schema)
+
+    now, parts = None, []
+    for batch in rows:
+        other = batch.filter(pc.is_null(batch.column("keys")))
+        empty = pa.nulls(other.num_rows, pa.int32())
+        yield pa.RecordBatch.from_arrays([other.column("batch"), empty, empty.cast(pa.int64()), empty,
+                                          other.column("a"), other.column("b")], schema=schema)
+        packed = batch.filter(pc.is_valid(batch.column("keys"))).select(["bucket", "batch", "keys", "places"])
+        for bucket, number, keys, places in zip(*(c.to_pylist() for c in packed.columns)):
+            if bucket != now and parts:
+                yield links(parts)
+                parts = []
+            now = bucket
+            parts.append((number, keys, places))
+    if parts:
+        yield links(parts)
+
+
+def _candidates(docs: DataFrame, n: int, percent: int, grams: int) -> DataFrame:
+    """Links ``a``, ``b`` between classes that share a part; ``grams`` is the number of n-grams in all sets."""
+    bits = max(1, (grams // BUCKET).bit_length())
+    packed = docs.select("text").mapInArrow(lambda rows: _packed_keys(rows, n, percent, bits), _PACKED)
+    found = stored(packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        _shared_keys, "batch long, place int, other long, spot int, a array<long>, b array<long>"), "ngram-keys")
+    classes = found.where("a IS NOT NULL AND b IS NULL").select("batch", F.posexplode("a").alias("place", "class")) \
+        .dropDuplicates(["batch", "place"])
+    across = (found.where("other IS NOT NULL")
+              .join(classes.withColumnRenamed("class", "a1"), ["batch", "place"])
+              .join(classes.select(F.col("batch").alias("other"), F.col("place").alias("spot"), F.col("class").alias("b1")),
+                    ["other", "spot"]).select(F.col("a1").alias("a"), F.col("b1").alias("b")))
+    within = found.where("b IS NOT NULL").select(F.explode(F.arrays_zip("a", "b")).alias("link")).select("link.a", "link.b")
+    return across.union(within).where("a != b")
 
 
 def _products(rows: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -207,7 +276,8 @@ def join_ngrams(docs: DataFrame, n: int = 4, percent: int = 85, key: str = "doc_
     measured = text_measures(sizes, "class long, n_shingles long", lower=True)
     of_docs = stored(docs.select(key, *keep, measured(F.col(text)).alias("_m")).select(key, *keep, "_m.*"),
                      "ngram-classes")
-    groups = stored(connected_components(_candidates(texts, n, percent)), "ngram-groups")
+    grams = of_docs.agg(F.sum("n_shingles")).first()[0] or 0
+    groups = stored(connected_components(_candidates(texts, n, percent, grams)), "ngram-groups")
     members = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     groups = groups.join(members, "component").select(F.col("node").alias("class"), "component", "members")
 
