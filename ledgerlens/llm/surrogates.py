@@ -75,16 +75,20 @@ def draw(kind: str, value: str, secret: bytes, attempt: int = 0) -> str:
     """A surrogate for an identity, of the same make.
 
     Letters stand for letters of the same script and digits for digits.  Card numbers stay
-    valid or invalid, phone numbers keep what precedes the last ten digits."""
+    valid or invalid, phone numbers keep what precedes the last ten digits.  Where a format
+    is crowded, later attempts make names and addresses longer and draw whole phone numbers."""
     seed = f"{kind}\0{value}\0{attempt}".encode()
+    longer = attempt // 3
     # Enough numbers for the value, whatever its length.
-    stream = hashlib.shake_256(hmac.digest(secret, seed, "sha256")).digest(2 * len(value) + 16)
+    stream = hashlib.shake_256(hmac.digest(secret, seed, "sha256")).digest(2 * (len(value) + longer) + 16)
     numbers = [stream[i] << 8 | stream[i + 1] for i in range(0, len(stream), 2)]
     if kind == "address":
         return ".".join(str(1 + n % 254) for n in numbers[:4])
     if kind == "person":
-        return f"{value[0]} {''.join(SYLLABLES[n % 16] for n in numbers[:5])}"
-    keep = max(0, len(value) - 10) if kind == "phone" else 0
+        return f"{value[0]} {''.join(SYLLABLES[n % 16] for n in numbers[:5 + longer])}"
+    if kind == "email":
+        value = "x" * longer + value
+    keep = max(0, len(value) - 10) if kind == "phone" and attempt < 8 else 0
     keep_from = value.index("@") if kind == "email" else len(value)
     first = {"latin": 97, "greek": 0x3B1, "cyrillic": 0x430}
     out = []
