@@ -9,12 +9,11 @@ Classes with an equal part are candidates; the products then decide.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,103 +108,167 @@ def part_keys(codes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.n
 #: What tasks pass on: the keys of a batch that fall in a bucket, in order, as 40 bits and the
 #: place of their class in the batch; the batch's classes; or links found within the batch.
 _PACKED = "bucket int, batch long, keys binary, places binary, a array<long>, b array<long>"
+_PACKED_ARROW = pa.schema([("bucket", pa.int32()), ("batch", pa.int64()), ("keys", pa.binary()), ("places", pa.binary()),
+                           ("a", pa.list_(pa.int64())), ("b", pa.list_(pa.int64()))])
 
 
-def _packed_keys(batches: Iterator[pa.RecordBatch], n: int, percent: int, bits: int) -> Iterator[pa.RecordBatch]:
-    """The part keys of all classes, seven bytes each."""
-    schema = pa.schema([("bucket", pa.int32()), ("batch", pa.int64()), ("keys", pa.binary()), ("places", pa.binary()),
-                        ("a", pa.list_(pa.int64())), ("b", pa.list_(pa.int64()))])
+def _batches(batches: Iterator[pa.RecordBatch], n: int, keys_of: Callable[[np.ndarray, np.ndarray], tuple]
+             ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For some documents at a time, keys in order with the places of their classes; then the classes and their sizes."""
     for batch in (b.slice(at, BATCH) for b in batches for at in range(0, b.num_rows, BATCH)):
-        keys, places, done = [], [], np.zeros(0, np.int64)
+        keys, places, done, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], np.zeros(0, np.int64), []
         for block in blocks(batch.column(0), lower=True):
             codes, bounds = gram_sets(block, n)
             own = _class_of(codes, bounds)
-            key, whose = part_keys(codes, bounds, percent)
+            key, whose = keys_of(codes, bounds)
             first = np.zeros(len(own), bool)
             first[np.unique(own, return_index=True)[1]] = True
             first &= ~np.isin(own, done)
             place = len(done) + np.cumsum(first) - 1
             done = np.append(done, own[first])
+            sizes.append(np.diff(bounds)[first])
             use = first[whose]
             keys.append(key[use])
             places.append(place[whose[use]])
-        key = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        key = np.concatenate(keys)
+        order = np.argsort(key, kind="stable")
+        if len(done):
+            yield key[order], np.concatenate(places)[order], done, np.concatenate(sizes)
+
+
+def _packed(key: np.ndarray, place: np.ndarray, batch: int, bits: int) -> list[dict]:
+    """One row for each bucket; seven bytes a key."""
+    edges = np.searchsorted(key >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    rest, place = key << np.uint64(bits), place.astype(np.uint16)
+    high, low = (rest >> np.uint64(32)).astype(np.uint32), (rest >> np.uint64(24)).astype(np.uint8)
+    return [{"bucket": b, "batch": batch, "keys": high[i:j].tobytes() + low[i:j].tobytes(), "places": place[i:j].tobytes()}
+            for b, i, j in zip(range(1 << bits), edges.tolist(), edges[1:].tolist()) if i < j]
+
+
+def _unpacked(parts: list[tuple[int, bytes, bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, batches and places of a bucket."""
+    sizes = [len(p[2]) // 2 for p in parts]
+    key = np.concatenate([np.frombuffer(k, np.uint32, n).astype(np.uint64) << np.uint64(8)
+                          | np.frombuffer(k, np.uint8, n, 4 * n) for (_, k, _), n in zip(parts, sizes)])
+    return (key, np.repeat(np.array([p[0] for p in parts]), sizes),
+            np.concatenate([np.frombuffer(p[2], np.uint16) for p in parts]).astype(np.int64))
+
+
+def _number(classes: np.ndarray) -> int:
+    """A number for a batch that a repeated task gives again."""
+    return int(mix(mix(classes.view(np.uint64)) + np.arange(len(classes), dtype=np.uint64)).sum(dtype=np.uint64).astype(np.int64))
+
+
+def _buckets(rows: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, bytes, bytes]]]:
+    """The packed keys of one bucket after the other; rows come in the order of their buckets."""
+    now, parts = None, []
+    for batch in rows:
+        for bucket, *part in zip(*(batch.column(c).to_pylist() for c in ("bucket", "batch", "keys", "places"))):
+            if bucket != now and parts:
+                yield parts
+                parts = []
+            now = bucket
+            parts.append(part)
+    if parts:
+        yield parts
+
+
+def _by_bucket(packed: DataFrame) -> DataFrame:
+    return packed.repartition("bucket").sortWithinPartitions("bucket")
+
+
+def _some_grams(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Half of all n-grams, the same in every text."""
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    used = codes < np.uint64(1 << 63)
+    return codes[used] << np.uint64(1), text[used]
+
+
+#: The place of an n-gram that only tells other batches that it exists.
+_NONE = 0xFFFF
+
+
+def _possible(docs: DataFrame, n: int, percent: int, grams: int) -> DataFrame:
+    """The classes that may have a partner.
+
+    A set shares ``percent`` of its n-grams or more with any partner, so it has no partner
+    if more than the rest are found in no other set.  Looking at half of them is enough to
+    see this of most texts, and never drops one wrongly."""
+    bits = max(1, (grams // 2 // BUCKET).bit_length())
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, place, classes, sizes in _batches(batches, n, _some_grams):
+            _, start, count = np.unique(key, return_index=True, return_counts=True)
+            alone = np.repeat(count == 1, count)
+            # N-grams that no text of this batch shares may still be shared with another batch.
+            spare = np.bincount(place[alone], minlength=len(classes)) - (100 - percent) * sizes // 100
+            number = _number(classes)
+            sent = np.where(count == 1, place[start], _NONE)
+            rows = _packed(key[start], sent, number, bits)
+            rows.append({"bucket": number % (1 << bits), "batch": number, "a": classes, "b": spare})
+            yield pa.RecordBatch.from_pylist(rows, _PACKED_ARROW)
+
+    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parts in _buckets(rows):
+            key, batch, place = _unpacked(parts)
+            _, which, count = np.unique(key, return_inverse=True, return_counts=True)
+            shared = (count[which] > 1) & (place != _NONE)
+            found, n_shared = np.unique(np.stack([batch[shared], place[shared]]), axis=1, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1]), pa.array(n_shared)],
+                                             ["batch", "place", "n"])
+
+    packed = stored(docs.select("text").mapInArrow(send, _PACKED), "ngram-grams")
+    shared = _by_bucket(packed.where("keys IS NOT NULL")).mapInArrow(count, "batch long, place long, n long") \
+        .groupBy("batch", "place").agg(F.sum("n").alias("n"))
+    batches = packed.where("a IS NOT NULL").dropDuplicates(["batch"]).select("batch", F.posexplode(
+        F.arrays_zip(F.col("a").alias("class"), F.col("b").alias("spare"))).alias("place", "c")).select("batch", "place", "c.*")
+    return (batches.join(shared, ["batch", "place"], "left").where("spare <= coalesce(n, 0)")
+            .select("class").distinct())
+
+
+def _packed_keys(batches: Iterator[pa.RecordBatch], n: int, percent: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """The part keys of all classes."""
+    for key, place, classes, _ in _batches(batches, n, lambda codes, bounds: part_keys(codes, bounds, percent)):
         if not len(key):
             continue
-        place = np.concatenate(places)
-        order = np.argsort(key, kind="stable")
-        key, place = key[order], place[order]
         # A key that repeats here links to its first class at once, and travels once.
         start = np.ones(len(key), bool)
         start[1:] = key[1:] != key[:-1]
         hub = place[np.flatnonzero(start)[np.cumsum(start) - 1]]
         links = np.unique(np.stack([place[~start], hub[~start]]), axis=1)
-        key, place = key[start], place[start]
-        number = int(mix(mix(done.view(np.uint64)) + np.arange(len(done), dtype=np.uint64)).sum(dtype=np.uint64)
-                     .astype(np.int64))
-        edges = np.searchsorted(key >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-        rest = key << np.uint64(bits)
-        high, low = (rest >> np.uint64(32)).astype(np.uint32), (rest >> np.uint64(24)).astype(np.uint8)
-        place = place.astype(np.uint16)
-        used = np.flatnonzero(np.diff(edges))
-        rows = [{"bucket": b, "batch": number, "keys": high[edges[b]:edges[b + 1]].tobytes() + low[edges[b]:edges[b + 1]].tobytes(),
-                 "places": place[edges[b]:edges[b + 1]].tobytes()} for b in used.tolist()]
-        rows.append({"bucket": number % (1 << bits), "batch": number, "a": done})
-        rows.append({"bucket": number % (1 << bits), "a": done[links[0]], "b": done[links[1]]})
-        yield pa.RecordBatch.from_pylist(rows, schema)
+        number = _number(classes)
+        rows = _packed(key[start], place[start], number, bits)
+        rows.append({"bucket": number % (1 << bits), "batch": number, "a": classes})
+        rows.append({"bucket": number % (1 << bits), "a": classes[links[0]], "b": classes[links[1]]})
+        yield pa.RecordBatch.from_pylist(rows, _PACKED_ARROW)
 
 
 def _shared_keys(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between the batches whose keys meet in a bucket; rows without keys pass through."""
-    schema = pa.schema([("batch", pa.int64()), ("place", pa.int32()), ("other", pa.int64()), ("spot", pa.int32()),
-                        ("a", pa.list_(pa.int64())), ("b", pa.list_(pa.int64()))])
-
-    def links(parts: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
-        sizes = [len(p[2]) // 2 for p in parts]
-        key = np.concatenate([np.frombuffer(k, np.uint32, n).astype(np.uint64) << np.uint64(8)
-                              | np.frombuffer(k, np.uint8, n, 4 * n) for (_, k, _), n in zip(parts, sizes)])
+    """Links between the classes of batches whose keys meet in a bucket."""
+    for parts in _buckets(rows):
+        key, batch, place = _unpacked(parts)
         order = np.argsort(key, kind="stable")
         again = np.flatnonzero(np.diff(key[order]) == 0) + 1
         start = np.ones(len(key), bool)
         start[again] = False
         hub = order[np.flatnonzero(start)[np.cumsum(start)[again] - 1]]
-        batch = np.repeat(np.array([p[0] for p in parts]), sizes)
-        place = np.concatenate([np.frombuffer(p[2], np.uint16) for p in parts]).astype(np.int32)
-        found = np.unique(np.stack([batch[order[again]], place[order[again]], batch[hub], place[hub]]), axis=1)
-        empty = pa.nulls(found.shape[1], pa.list_(pa.int64()))
-        return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1].astype(np.int32)), pa.array(found[2]),
-                                           pa.array(found[3].astype(np.int32)), empty, empty], schema=schema)
-
-    now, parts = None, []
-    for batch in rows:
-        other = batch.filter(pc.is_null(batch.column("keys")))
-        empty = pa.nulls(other.num_rows, pa.int32())
-        yield pa.RecordBatch.from_arrays([other.column("batch"), empty, empty.cast(pa.int64()), empty,
-                                          other.column("a"), other.column("b")], schema=schema)
-        packed = batch.filter(pc.is_valid(batch.column("keys"))).select(["bucket", "batch", "keys", "places"])
-        for bucket, number, keys, places in zip(*(c.to_pylist() for c in packed.columns)):
-            if bucket != now and parts:
-                yield links(parts)
-                parts = []
-            now = bucket
-            parts.append((number, keys, places))
-    if parts:
-        yield links(parts)
+        again = order[again]
+        found = np.unique(np.stack([batch[again], place[again], batch[hub], place[hub]]), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["batch", "place", "other", "spot"])
 
 
 def _candidates(docs: DataFrame, n: int, percent: int, grams: int) -> DataFrame:
     """Links ``a``, ``b`` between classes that share a part; ``grams`` is the number of n-grams in all sets."""
     bits = max(1, (grams // BUCKET).bit_length())
-    packed = docs.select("text").mapInArrow(lambda rows: _packed_keys(rows, n, percent, bits), _PACKED)
-    found = stored(packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        _shared_keys, "batch long, place int, other long, spot int, a array<long>, b array<long>"), "ngram-keys")
-    classes = found.where("a IS NOT NULL AND b IS NULL").select("batch", F.posexplode("a").alias("place", "class")) \
-        .dropDuplicates(["batch", "place"])
-    across = (found.where("other IS NOT NULL")
-              .join(classes.withColumnRenamed("class", "a1"), ["batch", "place"])
-              .join(classes.select(F.col("batch").alias("other"), F.col("place").alias("spot"), F.col("class").alias("b1")),
-                    ["other", "spot"]).select(F.col("a1").alias("a"), F.col("b1").alias("b")))
-    within = found.where("b IS NOT NULL").select(F.explode(F.arrays_zip("a", "b")).alias("link")).select("link.a", "link.b")
+    packed = stored(docs.select("text").mapInArrow(lambda rows: _packed_keys(rows, n, percent, bits), _PACKED), "ngram-keys")
+    found = _by_bucket(packed.where("keys IS NOT NULL")).mapInArrow(
+        _shared_keys, "batch long, place long, other long, spot long")
+    classes = packed.where("a IS NOT NULL AND b IS NULL").dropDuplicates(["batch"]) \
+        .select("batch", F.posexplode("a").alias("place", "class"))
+    across = (found.join(classes.withColumnRenamed("class", "a"), ["batch", "place"])
+              .join(classes.select(F.col("batch").alias("other"), F.col("place").alias("spot"), F.col("class").alias("b")),
+                    ["other", "spot"]).select("a", "b"))
+    within = packed.where("b IS NOT NULL").select(F.explode(F.arrays_zip("a", "b")).alias("link")).select("link.a", "link.b")
     return across.union(within).where("a != b")
 
 
@@ -252,10 +315,6 @@ def _products(rows: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         yield links(ids, sets)
 
 
-def _joined(docs: DataFrame, classes: DataFrame, on: str, rows: int) -> DataFrame:
-    return docs.join(F.broadcast(classes) if rows <= MOST_SENT else classes, on)
-
-
 def join_ngrams(docs: DataFrame, n: int = 4, percent: int = 85, key: str = "doc_id",
                 text: str = "text", keep: list[str] | None = None,
                 group: str | None = None) -> DataFrame:
@@ -274,10 +333,19 @@ def join_ngrams(docs: DataFrame, n: int = 4, percent: int = 85, key: str = "doc_
         return {"class": _class_of(codes, bounds), "n_shingles": np.diff(bounds)}
 
     measured = text_measures(sizes, "class long, n_shingles long", lower=True)
-    of_docs = stored(docs.select(key, *keep, measured(F.col(text)).alias("_m")).select(key, *keep, "_m.*"),
-                     "ngram-classes")
+    of_docs = stored(docs.select(key, *keep, F.xxhash64(text).alias("_hash"), measured(F.col(text)).alias("_m"))
+                     .select(key, *keep, "_hash", "_m.*"), "ngram-classes")
     grams = of_docs.agg(F.sum("n_shingles")).first()[0] or 0
-    groups = stored(connected_components(_candidates(texts, n, percent, grams)), "ngram-groups")
+    # One text of each class that may have a partner is enough.
+    # It is known by its key and hash, as keys may be null or repeat.
+    possible = stored(_possible(texts, n, percent, grams), "ngram-possible")
+    chosen = of_docs.where("n_shingles > 0").groupBy("class").agg(F.min(F.struct(F.col(key).alias("key"), "_hash")).alias("_of"))
+    chosen = stored(chosen.join(possible, "class").select("_of.*").distinct(), "ngram-chosen")
+    count = chosen.count()
+    rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("text"), F.xxhash64(text).alias("_own"))
+    left = rows.join(F.broadcast(chosen) if count <= MOST_SENT else chosen,
+                     (F.col("_own") == F.col("_hash")) & F.col("_key").eqNullSafe(F.col("key"))).select("text")
+    groups = stored(connected_components(_candidates(left, n, percent, grams)), "ngram-groups")
     members = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     groups = groups.join(members, "component").select(F.col("node").alias("class"), "component", "members")
 
@@ -291,15 +359,9 @@ def join_ngrams(docs: DataFrame, n: int = 4, percent: int = 85, key: str = "doc_
             [pa.array(np.concatenate(ids)) if ids else pa.array([], pa.int64()),
              pa.array(grams, pa.list_(pa.int64()))], ["class", "grams"])
 
-    # One text of each candidate class is enough; equal sets within a task go first.
-    chosen = of_docs.where("n_shingles > 0").groupBy("class").agg(F.min(key).alias("_key"))
-    chosen = stored(chosen.join(groups.select("class"), "class").select("_key", "class"), "ngram-chosen")
-    count = chosen.count()
     shape = F.arrow_udf(sets, "struct<class:long,grams:array<long>>").asNondeterministic()
-    found = _joined(docs.select(F.col(key).alias("_key"), F.col(text).alias("text")),
-                    chosen.select("_key").distinct(), "_key", count)
-    found = found.select(shape("text").alias("s")).select("s.*")
-    found = _joined(found, groups, "class", count).dropDuplicates(["class"])
+    found = left.select(shape("text").alias("s")).select("s.*")
+    found = found.join(F.broadcast(groups) if count <= MOST_SENT else groups, "class").dropDuplicates(["class"])
     # Large groups: every pair of blocks meets once.
     own = F.pmod(F.xxhash64("class"), F.col("_blocks")).cast("int")
     found = (found.withColumn("_blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
