@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.functions.dates import is_unparseable_text, parse_timestamp_text, sql_parse_ts
 from ledgerlens.operators.state import latest_per_key
 from ledgerlens.session import run_folder
-from ledgerlens.sources.marketplace import ORDER_DATE_COLUMNS, read_export, write_table
+from ledgerlens.sources.broken_csv import BROKEN, read_csv_lines
+from ledgerlens.sources.marketplace import ORDER_DATE_COLUMNS, SCHEMAS, read_export, write_table
 
 ORDER_COLUMNS = ("order_id", "customer_id", "order_status", *ORDER_DATE_COLUMNS, "ingested_at")
 
@@ -73,6 +75,21 @@ def load_orders_typed(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.read.parquet(out)
 
 
+def load_orders_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Load order exports from CSV text, some lines of which are broken.
+
+    Writes the good lines typed as ``orders`` and the text of the others as ``quarantine``;
+    returns both, the broken ones with their text in ``broken_line``."""
+    out = out_dir or run_folder(spark, "orders_csv")
+    schema = StructType([f for f in SCHEMAS["shop_orders"] if f.name != "ingested_at"])
+    rows = read_csv_lines(spark, path, schema).withColumns({c: parse_timestamp_text(c) for c in ORDER_DATE_COLUMNS})
+    write_table(rows.withColumn("broken", F.col(BROKEN).isNotNull()), f"{out}/lines", partition_by=("broken",))
+    rows = spark.read.parquet(f"{out}/lines").drop("broken")
+    write_table(rows.where(F.col(BROKEN).isNull()).drop(BROKEN), f"{out}/orders")
+    write_table(rows.where(F.col(BROKEN).isNotNull()).select(BROKEN), f"{out}/quarantine")
+    return rows
+
+
 def load_order_lines_typed(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the raw line export with its declared schema, type it and write it."""
     out = out_dir or run_folder(spark, "order_lines_typed")
