@@ -57,21 +57,30 @@ def outliers_modified_zscore(spark: SparkSession, base_dir: str, threshold: floa
     return O.modified_zscore_report(typed_lines(spark, base_dir), MEASURES, threshold)
 
 
-def standardized_measures(lines: DataFrame) -> tuple[DataFrame, list[str], int]:
-    """Add z_price and z_freight: median-filled, centred, scaled by the population
-    deviation.  The statistics are a bounded one-row summary computed once and
-    inlined as literals."""
-    med = lines.agg(*[F.median(O.clean_measure(c)).alias(c) for c in MEASURES]).first()
-    filled = {c: F.coalesce(O.clean_measure(c), F.lit(med[c]).cast("double")) for c in MEASURES}
+def measure_statistics(lines: DataFrame) -> dict[str, float]:
+    """Median of each measure, then mean and population deviation with the median filled in, and ``rows``."""
+    med = lines.agg(*[F.median(O.clean_measure(c)).alias(f"{c}_median") for c in MEASURES]).first()
+    filled = {c: F.coalesce(O.clean_measure(c), F.lit(med[f"{c}_median"]).cast("double")) for c in MEASURES}
     mom = lines.agg(*[F.avg(filled[c]).alias(f"{c}_mu") for c in MEASURES],
                     *[F.stddev_pop(filled[c]).alias(f"{c}_sd") for c in MEASURES],
                     F.count(F.lit(1)).alias("rows")).first()
+    return med.asDict() | mom.asDict()
+
+
+def with_features(lines: DataFrame, stats: dict[str, float]) -> tuple[DataFrame, list[str]]:
+    """Add z_price and z_freight: median-filled, centred, scaled by the statistics, which become literals."""
     names = [f"z_{'price' if c == 'price' else 'freight'}" for c in MEASURES]
     z = {}
     for c, n in zip(MEASURES, names):
-        mu, sd = mom[f"{c}_mu"], mom[f"{c}_sd"]
-        z[n] = (filled[c] - F.lit(mu)) / F.lit(sd) if sd else F.lit(0.0)
-    return lines.withColumns(z), names, int(mom["rows"])
+        value = F.coalesce(O.clean_measure(c), F.lit(stats[f"{c}_median"]).cast("double"))
+        z[n] = (value - F.lit(stats[f"{c}_mu"])) / F.lit(stats[f"{c}_sd"]) if stats[f"{c}_sd"] else F.lit(0.0)
+    return lines.withColumns(z), names
+
+
+def standardized_measures(lines: DataFrame) -> tuple[DataFrame, list[str], int]:
+    """Add z_price and z_freight, standardised by these lines' own statistics."""
+    stats = measure_statistics(lines)
+    return *with_features(lines, stats), int(stats["rows"])
 
 
 def forest_scored(lines: DataFrame, share: float = FOREST_SHARE, seed: int = 42) -> DataFrame:

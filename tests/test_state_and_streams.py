@@ -8,6 +8,7 @@ from ledgerlens.sources.marketplace import read_export
 from ledgerlens.streaming import line_validation as LV
 from ledgerlens.streaming import order_quality as OQS
 from ledgerlens.streaming import order_state as OS
+from ledgerlens.streaming import order_timeliness as OT
 from ledgerlens.streaming.common import run_until_drained
 from tests.support import assert_same, data_dir, duck, spark_rows
 
@@ -70,6 +71,22 @@ def test_order_quality_stream_survives_restart(spark, tmp_path):
     assert spark_rows(live) == spark_rows(batch)
 
 
+def test_order_timeliness_stream_survives_restart(spark, tmp_path):
+    base = data_dir("odd")
+    raw = read_export(spark, base, "shop_orders")
+    early = F.col("ingested_at") < "2017-06-01"
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for part in (raw.where(early), raw.where(~early)):
+        _stage(spark, part, src)
+        run_until_drained(OT.start(spark, src, out + "/sink", out + "/ck", max_files_per_trigger=1))
+    counts = OT.day_counts(spark, out + "/sink")
+    assert_same(counts, duck(base), OT.ORDER_TIMELINESS_STREAM_SQL)
+    total = counts.agg(F.sum("in_time"), F.sum("late")).first()
+    assert sum(total) == raw.count() and spark.read.parquet(out + "/sink/late").count() == total[1]
+    closed, days = OT.closed_days(spark, out + "/sink"), counts.where("day IS NOT NULL")
+    assert 0 < closed.count() < days.count() and closed.where("verdict = 'future'").isEmpty()
+
+
 def test_registered_stream_jobs_run(spark, tmp_path):
     base = data_dir("sf0.001")
     assert OS.latest_order_state_stream(spark, base, str(tmp_path / "a")).count() > 0
