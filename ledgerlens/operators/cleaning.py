@@ -46,25 +46,22 @@ def standardize_strings(c: Column | str, strip: bool = True, lower: bool = False
     return c
 
 
-def canonical_map(mapping: Mapping[str, Sequence[str]]) -> dict[str, str]:
-    """Variant -> canonical; variants are compared stripped, lower-cased and NFC.
-    When two entries share a variant the later entry wins."""
-    import unicodedata
-    out: dict[str, str] = {}
-    for canonical, variants in mapping.items():
-        if isinstance(variants, str):
-            raise TypeError(f"variants of {canonical!r} must be a list of strings, not a string")
-        for v in variants:
-            out[unicodedata.normalize("NFC", v.strip().lower())] = canonical
-    return out
-
-
 def canonicalize(df: DataFrame, column: str, mapping: Mapping[str, Sequence[str]], out: str) -> DataFrame:
-    """Replace known variants by their canonical value; others pass through."""
-    table = canonical_map(mapping)
-    lookup = F.create_map(*[x for k, v in table.items() for x in (F.lit(k), F.lit(v))])
-    keyed = map_distinct(df, column, lambda v: nfc(F.lower(strip_ws(v))), "__key")
-    return keyed.withColumn(out, F.coalesce(F.try_element_at(lookup, F.col("__key")), F.col(column))).drop("__key")
+    """Replace known variants by their canonical value; others pass through.
+
+    Variants and values match if they are equal once stripped, lower-cased and composed.
+    A variant of several canonical values stands for the last of them."""
+    def key(c: Column) -> Column:
+        return nfc(F.lower(strip_ws(c)))
+
+    rows = [F.struct(F.lit(i).alias("no"), F.lit(canonical).alias("canonical"), F.array(*map(F.lit, variants)).alias("variants"))
+            for i, (canonical, variants) in enumerate(mapping.items())]
+    known = (df.sparkSession.range(1).select(F.inline(F.array(*rows)))
+             .select("no", "canonical", F.explode("variants").alias("variant"))
+             .groupBy(key(F.col("variant")).alias("__variant")).agg(F.max_by("canonical", "no").alias("__canonical")))
+    # As small as the mapping that was passed in.
+    return (map_distinct(df, column, key, "__key").join(F.broadcast(known), F.col("__key") == F.col("__variant"), "left")
+            .withColumn(out, F.coalesce("__canonical", column)).drop("__key", "__variant", "__canonical"))
 
 
 def clean_place_candidate(c: Column) -> Column:

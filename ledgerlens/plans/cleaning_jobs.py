@@ -434,7 +434,7 @@ def _sql_title(expr: str) -> str:
 
 def _sql_canon(expr: str) -> str:
     key = f"nfc_normalize(lower({sql_strip(expr)}))"
-    table = C.canonical_map(CITY_VARIANTS)
+    table = {variant: name for name, variants in CITY_VARIANTS.items() for variant in variants}
     whens = " ".join(f"WHEN {key} = '{k}' THEN '{v}'" for k, v in table.items())
     return f"CASE {whens} ELSE {expr} END"
 
