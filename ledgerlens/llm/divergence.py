@@ -28,7 +28,9 @@ MOST_TERMS, MOST_BYTES = 4_000_000, 64 << 20
 #: Terms in a shard of the hash, about.
 SHARD = 1 << 16
 #: Texts worked on together, and counters that a task holds before it passes them on, in bytes.
-TOGETHER, MOST_COUNTERS = 1 << 22, 128 << 20
+TOGETHER, MOST_COUNTERS = 1 << 21, 64 << 20
+#: Words after which 32-bit counters are passed on, whatever their size.
+MOST_WORDS = 1 << 31
 UNIT = 1_000_000_000
 
 
@@ -145,19 +147,24 @@ def _recount(docs: DataFrame, shards: DataFrame, bits: int) -> DataFrame:
                  "terms": row["terms"].values})
         slots = {lang: Slots(own, bits) for lang, own in of_lang.items()}
         counts: dict[tuple, np.ndarray] = {}
+        seen = 0
 
         def passed_on() -> Iterator[pa.RecordBatch]:
             for (lang, source), own in counts.items():
                 used = np.flatnonzero(own)
                 yield pa.RecordBatch.from_arrays(
                     [pa.repeat(lang, len(used)), pa.repeat(source, len(used)), slots[lang].terms.take(pa.array(used)),
-                     pa.array(own[used])], ["lang", "source", "term", "n"])
+                     pa.array(own[used].astype(np.int64))], ["lang", "source", "term", "n"])
             counts.clear()
 
         for batch in batches:
             number, values = _groups(batch, ["lang", "source"])
             for block in blocks(batch.column("text"), lower=True, size=TOGETHER):
                 codes, terms, term, text = _vocabulary(block)
+                seen += len(term)
+                if seen > MOST_WORDS:
+                    yield from passed_on()
+                    seen = len(term)
                 group = number[block.first + text]
                 order = np.argsort(group, kind="stable")
                 edges = np.searchsorted(group[order], np.arange(len(values) + 1))
@@ -168,7 +175,7 @@ def _recount(docs: DataFrame, shards: DataFrame, bits: int) -> DataFrame:
                     if (lang, source) not in counts:
                         if sum(c.nbytes for c in counts.values()) > MOST_COUNTERS:
                             yield from passed_on()
-                        counts[lang, source] = np.zeros(len(slots[lang].terms), np.int64)
+                        counts[lang, source] = np.zeros(len(slots[lang].terms), np.uint32)
                     at = found[lang][term[order[edges[i]:edges[i + 1]]]]
                     np.add.at(counts[lang, source], at[at >= 0], 1)
         yield from passed_on()
