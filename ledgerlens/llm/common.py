@@ -23,6 +23,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """Names for helper columns that no column of ``df`` has, whatever its case."""
+    taken = {c.lower() for c in df.columns}
+    longest = max(map(len, taken), default=0)
+    return [name if (name := f"_{n}") not in taken else name.ljust(longest + 1, "_") for n in names]
+
+
 #: Rows, or entries of arrays, that may be sent to every task.
 MOST_SENT = 500_000
 

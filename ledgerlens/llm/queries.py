@@ -33,7 +33,8 @@ def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     The further shard opens a region of its own.
     """
     docs = read_table(spark, base_dir, "documents")
-    out = sharding.assign_shards(docs, sharding.regular_tree(SHARDS), sharding.regular_tree(SHARDS + 1))
+    tree = sharding.regular_tree(SHARDS)
+    out = sharding.assign_shards(docs, tree, sharding.with_new_region(tree))
     return out.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
                       "grown_shard")
 
