@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import sent_if_small, stored
+from ledgerlens.llm.common import sent_if_small, stored, unused_names
 from ledgerlens.session import run_folder
 
 
@@ -118,10 +118,12 @@ def find_secrets(docs: DataFrame, rules: list[Rule], ledger: str | None = None,
              .groupBy("_found").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_spans"))))
                                     .alias("_findings")))
     found = stored(found, "secret-findings")
-    paths = docs.withColumn("_blob", F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
-    return (paths.join(sent_if_small(found, F.size("_findings")), F.col("_blob") == F.col("_found"), "left")
-            .withColumn(into, F.coalesce("_findings", F.array().cast(found.schema["_findings"].dataType)))
-            .drop(*{"_blob", "_found", "_findings"} - {into}))
+    none = F.array().cast(found.schema["_findings"].dataType)
+    blob, of, findings = unused_names(docs.withColumn(into, none), "blob", "found", "findings")
+    found = found.select(F.col("_found").alias(of), F.col("_findings").alias(findings))
+    paths = docs.withColumn(blob, F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+    return (paths.join(sent_if_small(found, F.size(findings)), F.col(blob) == F.col(of), "left")
+            .withColumn(into, F.coalesce(findings, none)).drop(blob, of, findings))
 
 
 def redacted(text: Column, findings: Column) -> Column:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import sent_if_small, stored
+from ledgerlens.llm.common import sent_if_small, stored, unused_names
 from ledgerlens.llm.words import Block, Fingerprints, blocks
 
 _SUFFIXES = 200_000
@@ -231,9 +231,11 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text",
 
     shape = "struct<n_bytes:long,n_removed:long,spans:array<struct<low:long,high:long>>,rest:binary,sha256:string>"
     stripped = F.arrow_udf(strip, shape).asNondeterministic()
-    return (docs.withColumn("_id", F.xxhash64(body))
-            .join(sent_if_small(runs, F.size("_spans")), F.col("_id") == F.col("_of"), "left")
-            .withColumn(into, stripped(F.col(text), F.col("_spans"))).drop("_id", "_of", "_spans"))
+    own, of, spans = unused_names(docs, "own", "of", "spans")
+    runs = runs.select(F.col("_of").alias(of), F.col("_spans").alias(spans))
+    return (docs.withColumn(own, F.xxhash64(body))
+            .join(sent_if_small(runs, F.size(spans)), F.col(own) == F.col(of), "left")
+            .withColumn(into, stripped(F.col(text), F.col(spans))).drop(own, of, spans))
 
 
 def _merged(runs: DataFrame, length: int) -> DataFrame:
