@@ -10,6 +10,7 @@ parameter so that a re-run of the same job writes the same log.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,11 +46,13 @@ def changed_cells(df: DataFrame, step: str, column: str, key: Column | str, befo
         _logged(at).alias("logged_at"))
 
 
-def removed_rows(df: DataFrame, step: str, key: Column | str, reason: str, at: dt.datetime) -> DataFrame:
-    """One entry per removed row."""
+def removed_rows(df: DataFrame, step: str, key: Column | str, reason: str, at: dt.datetime,
+                 before: Column | None = None) -> DataFrame:
+    """One entry per removed row; ``before`` may tell what it held."""
+    held = F.lit(None) if before is None else before
     k = F.col(key) if isinstance(key, str) else key
     return df.select(F.lit(step).alias("step"), F.lit(None).cast("string").alias("column_name"),
-                     k.cast("string").alias("row_key"), F.lit(None).cast("string").alias("before"),
+                     k.cast("string").alias("row_key"), held.cast("string").alias("before"),
                      F.lit(None).cast("string").alias("after"), F.lit(reason).alias("reason"),
                      _logged(at).alias("logged_at"))
 
@@ -63,6 +66,22 @@ def removed_copies(kept: DataFrame, step: str, key: Column | str, reason: str, a
     return removed_rows(each, step, "__key", reason, at)
 
 
+def removed_values(rows: DataFrame, kept: DataFrame, keys: Sequence[str], step: str, key: Column | str,
+                   reason: str, at: dt.datetime, copies: str = "removed") -> DataFrame:
+    """One entry for each of ``rows`` that ``kept``, with one row per ``keys``, leaves out.
+
+    ``before`` has all values of the removed row as JSON, nulls included.  Only rows whose key
+    repeats are compared, and equal ones are counted before they are shuffled."""
+    again = kept.where(F.col(copies) > 0).select(F.struct(*rows.columns).alias("__kept"))
+    same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col("__kept")[k]) for k in keys])
+    images = rows.join(again, same_key).groupBy(
+        *rows.columns, F.struct(*rows.columns).eqNullSafe(F.col("__kept")).alias("__stays")).count()
+    each = images.withColumn("__left", F.col("count") - F.col("__stays").cast("long")).where("__left > 0") \
+        .withColumn("__time", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__left"))))
+    values = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+    return removed_rows(each, step, key, reason, at, values)
+
+
 def stack(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
     if not parts:
         return spark.createDataFrame([], AUDIT_SCHEMA)

@@ -229,12 +229,13 @@ def deduplicated_lines(lines: DataFrame) -> DataFrame:
 def deduplicate_keep_first(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                            logged_at: dt.datetime | None = None) -> DataFrame:
     """The first line per (order_id, order_item_id) by arrival; removed lines
-    are written to the audit log under ``out_dir``."""
-    kept = deduplicated_lines(typed_lines(spark, base_dir))
+    are written to the audit log under ``out_dir``, with their values."""
+    lines = typed_lines(spark, base_dir)
+    kept = deduplicated_lines(lines)
     at = A.run_time(logged_at)
     key = F.concat_ws("|", "order_id", F.col("order_item_id").cast("string"))
     out = out_dir or run_folder(spark, "deduplicate_keep_first")
-    write_table(A.removed_copies(kept, "deduplicate_lines", key, "later copy of the same line key", at),
+    write_table(A.removed_values(lines, kept, LINE_KEY, "deduplicate_lines", key, "later copy of the same line key", at),
                 f"{out}/audit")
     return kept
 

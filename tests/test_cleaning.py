@@ -132,3 +132,15 @@ def test_cascade_leaves_no_dangling_keys(spark, tmp_path):
     assert products.where(F.col("product_category_name").isNull()).count() == 0
     audit = spark.read.parquet(str(tmp_path / "c" / "audit"))
     assert audit.where(F.col("row_key").isNull()).count() == 0 or audit.count() > 0
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_removed_lines_are_logged_with_their_values(spark, tmp_path, scale):
+    kept = CJ.deduplicate_keep_first(spark, data_dir(scale), str(tmp_path)).drop("removed")
+    lines = CJ.typed_lines(spark, data_dir(scale))
+    log = spark.read.parquet(str(tmp_path / "audit"))
+    as_json = F.to_json(F.struct(*lines.columns), {"ignoreNullFields": "false"}).alias("row")
+    got = kept.select(as_json).union(log.select("before"))
+    # What stayed and what was removed are together the lines as they came.
+    assert log.count() > 0
+    assert got.exceptAll(lines.select(as_json)).isEmpty() and lines.select(as_json).exceptAll(got).isEmpty()
