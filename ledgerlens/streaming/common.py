@@ -10,7 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.sources.marketplace import SCHEMAS
+from ledgerlens.sources.marketplace import SCHEMAS, export_path
+
+
+def export_source(base_dir: str, name: str) -> str:
+    """What to stream to read one export, be it a single file or a folder of files.
+
+    The file source takes a single file only as the match of a pattern."""
+    return export_path(base_dir, f"{{{name}}}")
 
 
 def stream_export(spark: SparkSession, source_dir: str, name: str, file_glob: str | None = None,

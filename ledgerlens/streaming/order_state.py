@@ -19,7 +19,7 @@ from ledgerlens.plans.typed import CURRENT_ORDERS_SQL, ORDER_COLUMNS
 from ledgerlens.operators.state import latest_per_key
 from ledgerlens.session import run_folder
 from ledgerlens.sources.marketplace import write_table
-from ledgerlens.streaming.common import batch_writer, run_until_drained, stream_export
+from ledgerlens.streaming.common import batch_writer, export_source, run_until_drained, stream_export
 
 
 def start(spark: SparkSession, source_dir: str, sink: str, checkpoint: str, file_glob: str | None = None,
@@ -43,7 +43,7 @@ def current_state(spark: SparkSession, sink: str) -> DataFrame:
 def latest_order_state_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the stream over the export until drained, write the current state and return it."""
     out = out_dir or run_folder(spark, "order_state_stream")
-    run_until_drained(start(spark, base_dir, f"{out}/emitted", f"{out}/_checkpoint", "shop_orders.parquet"))
+    run_until_drained(start(spark, export_source(base_dir, "shop_orders"), f"{out}/emitted", f"{out}/_checkpoint"))
     return spark.read.parquet(write_table(current_state(spark, f"{out}/emitted"), f"{out}/current"))
 
 

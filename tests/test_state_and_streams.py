@@ -4,7 +4,7 @@ from ledgerlens.plans import order_quality as OQ
 from ledgerlens.plans import state_jobs as SJ
 from ledgerlens.plans import table_quality as TQ
 from ledgerlens.plans import typed as TY
-from ledgerlens.sources.marketplace import read_export
+from ledgerlens.sources.marketplace import TABLES, read_export
 from ledgerlens.streaming import line_validation as LV
 from ledgerlens.streaming import order_quality as OQS
 from ledgerlens.streaming import order_state as OS
@@ -87,6 +87,15 @@ def test_order_timeliness_stream_survives_restart(spark, tmp_path):
     assert 0 < closed.count() < days.count() and closed.where("verdict = 'future'").isEmpty()
 
 
+def test_streams_read_exports_that_are_folders(spark, tmp_path):
+    odd, base = data_dir("odd"), str(tmp_path / "in")
+    for name in TABLES:
+        read_export(spark, odd, name).repartition(3).write.parquet(f"{base}/{name}.parquet")
+    con = duck(odd)
+    for job, sql in ((OS.latest_order_state_stream, OS.LATEST_ORDER_STATE_STREAM_SQL),):
+        assert_same(job(spark, base, str(tmp_path / job.__name__)), con, sql)
+
+
 def test_registered_stream_jobs_run(spark, tmp_path):
     base = data_dir("sf0.001")
     assert OS.latest_order_state_stream(spark, base, str(tmp_path / "a")).count() > 0
