@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.plans.table_quality import QUARANTINE_INVALID_LINES_SQL, flag_line_rules
 from ledgerlens.session import run_folder
 from ledgerlens.sources.marketplace import SCHEMAS, read_export
-from ledgerlens.streaming.common import run_until_drained, split_writer, stream_export
+from ledgerlens.streaming.common import export_source, run_until_drained, split_writer, stream_export
 
 LINE_COLUMNS = [f.name for f in SCHEMAS["order_lines"].fields]
 
@@ -39,7 +39,7 @@ def read_sink(spark: SparkSession, sink: str, part: str) -> DataFrame:
 def line_validation_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the validation stream until drained; return the quarantine."""
     out = out_dir or run_folder(spark, "line_validation_stream")
-    run_until_drained(start(spark, base_dir, base_dir, f"{out}/out", f"{out}/_checkpoint", "order_lines.parquet"))
+    run_until_drained(start(spark, export_source(base_dir, "order_lines"), base_dir, f"{out}/out", f"{out}/_checkpoint"))
     return read_sink(spark, f"{out}/out", "quarantine")
 
 
