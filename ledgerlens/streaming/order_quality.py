@@ -17,7 +17,7 @@ from ledgerlens.operators import quality as Q
 from ledgerlens.plans import order_quality as OQ
 from ledgerlens.session import run_folder
 from ledgerlens.sources.marketplace import read_export, write_table
-from ledgerlens.streaming.common import batch_writer, run_until_drained, stream_export
+from ledgerlens.streaming.common import batch_writer, export_source, run_until_drained, stream_export
 
 COUNTS = ["n", *[f"null_{i}" for i in range(len(OQ.BUSINESS_COLUMNS))], "invalid", "chrono", "untimely"]
 
@@ -57,7 +57,7 @@ def scorecard_from_sink(spark: SparkSession, sink: str) -> DataFrame:
 def order_quality_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the stream until drained, write and return the live scorecard."""
     out = out_dir or run_folder(spark, "order_quality_stream")
-    run_until_drained(start(spark, base_dir, base_dir, f"{out}/keys", f"{out}/_checkpoint", "shop_orders.parquet"))
+    run_until_drained(start(spark, export_source(base_dir, "shop_orders"), base_dir, f"{out}/keys", f"{out}/_checkpoint"))
     card = scorecard_from_sink(spark, f"{out}/keys").select("table_name", "dimension", "score", "issues", "status")
     write_table(card, f"{out}/scorecard")
     return spark.read.parquet(f"{out}/scorecard")
