@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import parse_timestamp_text, sql_parse_ts
 from ledgerlens.plans.order_quality import MAX_YEAR, MIN_YEAR
 from ledgerlens.session import run_folder
-from ledgerlens.streaming.common import run_until_drained, stream_export
+from ledgerlens.streaming.common import export_source, run_until_drained, stream_export
 
 DELAY_HOURS = 168
 
@@ -60,7 +60,7 @@ def order_timeliness_stream(spark: SparkSession, base_dir: str, out_dir: str | N
 
     Writes ``out/counts`` and ``out/late`` by batch, and the closed days as ``closed``."""
     out = out_dir or run_folder(spark, "order_timeliness_stream")
-    run_until_drained(start(spark, base_dir, f"{out}/out", f"{out}/_checkpoint", "shop_orders.parquet"))
+    run_until_drained(start(spark, export_source(base_dir, "shop_orders"), f"{out}/out", f"{out}/_checkpoint"))
     closed_days(spark, f"{out}/out").write.mode("overwrite").parquet(f"{out}/closed")
     return day_counts(spark, f"{out}/out")
 

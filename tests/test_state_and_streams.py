@@ -94,7 +94,8 @@ def test_streams_read_exports_that_are_folders(spark, tmp_path):
     con = duck(odd)
     for job, sql in ((OS.latest_order_state_stream, OS.LATEST_ORDER_STATE_STREAM_SQL),
                      (LV.line_validation_stream, LV.LINE_VALIDATION_STREAM_SQL),
-                     (OQS.order_quality_stream, OQS.ORDER_QUALITY_STREAM_SQL)):
+                     (OQS.order_quality_stream, OQS.ORDER_QUALITY_STREAM_SQL),
+                     (OT.order_timeliness_stream, OT.ORDER_TIMELINESS_STREAM_SQL)):
         assert_same(job(spark, base, str(tmp_path / job.__name__)), con, sql)
 
 
