@@ -3,14 +3,15 @@
 Documents with equal sets form a class, which is compared once.  Overlaps come from
 products of document by n-gram matrices, block by block.  What has to share a block
 follows from an exact bound: two sets as alike as asked differ in few n-grams, so if
-all n-grams are dealt over more parts than that, some part is the same in both.
-Classes with an equal part are candidates; the products then decide.
+all n-grams are dealt over more parts than that, some parts are the same in both.
+Classes with two equal parts are candidates; the products then decide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,10 @@ BLOCK = 1000
 BATCH = 2000
 #: N-grams whose keys meet in a bucket, about.
 BUCKET = 2_000_000
+#: Classes that share a key are counted pair by pair up to so many; more are all linked to one.
+MOST_PAIRED = 64
+#: Pairs that a task counts at a time, about.
+_PAIRS = 2_000_000
 #: Up to so many class ids are sent to every task; beyond, the tables are shuffled.
 MOST_SENT = 2_000_000
 _COLUMNS = 4096
@@ -73,7 +78,8 @@ def part_keys(codes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.n
 
     Two sets of up to ``s`` n-grams that are alike enough differ in at most ``d`` of
     them.  They are dealt over ``d + 1 + spare`` parts, so ``spare + 1`` parts or more
-    are equal.  A set leaves out its smallest parts, but no more than ``spare``.
+    are equal.  A set leaves out its smallest parts, but fewer than ``spare``, so that two
+    sets alike enough have two keys or more in common.
     """
     sizes = np.diff(bounds)
     tops = size_levels(percent, 1 << int(max(sizes.max(initial=1), 1)).bit_length())
@@ -84,7 +90,7 @@ def part_keys(codes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.n
         top = tops[np.minimum(level, len(tops) - 1)] if level is own else \
             (tops[own] + 1) * 100 // percent
         differ = (100 - percent) * 2 * top // (100 + percent)
-        spare = 2 + (differ + 1) * 15 // 100
+        spare = 3 + (differ + 1) * 15 // 100
         parts = np.where((differ > 0) & (sizes > 0), differ + 1 + spare, 0)
         base = np.append(0, np.cumsum(parts))
         used = parts[text] > 0
@@ -96,7 +102,7 @@ def part_keys(codes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.n
         total = np.diff(sums[edge])
         whose = np.repeat(np.arange(len(sizes)), parts)
         number = np.arange(base[-1]) - base[whose]
-        few = [np.bincount(whose, count < k, len(sizes)) <= spare for k in (2, 1)]
+        few = [np.bincount(whose, count < k, len(sizes)) < spare for k in (2, 1)]
         least = np.where(few[0], 2, np.where(few[1], 1, 0))
         kept = count >= least[whose]
         key = mix(total + mix(number.astype(np.uint64) + (top[whose].astype(np.uint64) << np.uint64(24))))
@@ -106,7 +112,7 @@ def part_keys(codes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.n
 
 
 #: What tasks pass on: the keys of a batch that fall in a bucket, in order, as 40 bits and the
-#: place of their class in the batch; the batch's classes; or links found within the batch.
+#: place of their class in the batch; or the batch's classes and a number for each.
 _PACKED = "bucket int, batch long, keys binary, places binary, a array<long>, b array<long>"
 _PACKED_ARROW = pa.schema([("bucket", pa.int32()), ("batch", pa.int64()), ("keys", pa.binary()), ("places", pa.binary()),
                            ("a", pa.list_(pa.int64())), ("b", pa.list_(pa.int64()))])
@@ -159,22 +165,22 @@ def _number(classes: np.ndarray) -> int:
     return int(mix(mix(classes.view(np.uint64)) + np.arange(len(classes), dtype=np.uint64)).sum(dtype=np.uint64).astype(np.int64))
 
 
-def _buckets(rows: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, bytes, bytes]]]:
-    """The packed keys of one bucket after the other; rows come in the order of their buckets."""
+def _grouped(rows: Iterator[pa.RecordBatch], by: str, *columns: str) -> Iterator[list[list]]:
+    """``columns`` of the rows of one group after the other; rows come in the order of their groups."""
     now, parts = None, []
     for batch in rows:
-        for bucket, *part in zip(*(batch.column(c).to_pylist() for c in ("bucket", "batch", "keys", "places"))):
-            if bucket != now and parts:
+        for group, *part in zip(*(batch.column(c).to_pylist() for c in (by, *columns))):
+            if group != now and parts:
                 yield parts
                 parts = []
-            now = bucket
+            now = group
             parts.append(part)
     if parts:
         yield parts
 
 
-def _by_bucket(packed: DataFrame) -> DataFrame:
-    return packed.repartition("bucket").sortWithinPartitions("bucket")
+def _together(packed: DataFrame, by: str) -> DataFrame:
+    return packed.repartition(by).sortWithinPartitions(by)
 
 
 def _some_grams(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -209,21 +215,32 @@ def _possible(docs: DataFrame, n: int, percent: int, grams: int) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, _PACKED_ARROW)
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parts in _buckets(rows):
+        # One row tells a batch how many shared n-grams each of its classes has in a bucket.
+        for parts in _grouped(rows, "bucket", "batch", "keys", "places"):
             key, batch, place = _unpacked(parts)
             _, which, count = np.unique(key, return_inverse=True, return_counts=True)
             shared = (count[which] > 1) & (place != _NONE)
             found, n_shared = np.unique(np.stack([batch[shared], place[shared]]), axis=1, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1]), pa.array(n_shared)],
-                                             ["batch", "place", "n"])
+            batches, first = np.unique(found[0], return_index=True)
+            edges = [*first.tolist(), len(n_shared)]
+            places, n_shared = found[1].astype(np.uint16), n_shared.astype(np.uint32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(batches, pa.int64()), pa.array([places[i:j].tobytes() for i, j in pairwise(edges)], pa.binary()),
+                 pa.array([n_shared[i:j].tobytes() for i, j in pairwise(edges)], pa.binary())], ["batch", "places", "n"])
+
+    def enough(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parts in _grouped(rows, "batch", "places", "n", "a", "b"):
+            classes, spare = next((np.array(a, np.int64), np.array(b, np.int64)) for _, _, a, b in parts if a is not None)
+            shared = np.zeros(len(classes), np.int64)
+            for places, n_shared, a, _ in parts:
+                if a is None:
+                    shared[np.frombuffer(places, np.uint16)] += np.frombuffer(n_shared, np.uint32)
+            yield pa.RecordBatch.from_arrays([pa.array(classes[spare <= shared])], ["class"])
 
     packed = stored(docs.select("text").mapInArrow(send, _PACKED), "ngram-grams")
-    shared = _by_bucket(packed.where("keys IS NOT NULL")).mapInArrow(count, "batch long, place long, n long") \
-        .groupBy("batch", "place").agg(F.sum("n").alias("n"))
-    batches = packed.where("a IS NOT NULL").dropDuplicates(["batch"]).select("batch", F.posexplode(
-        F.arrays_zip(F.col("a").alias("class"), F.col("b").alias("spare"))).alias("place", "c")).select("batch", "place", "c.*")
-    return (batches.join(shared, ["batch", "place"], "left").where("spare <= coalesce(n, 0)")
-            .select("class").distinct())
+    shared = _together(packed.where("keys IS NOT NULL"), "bucket").mapInArrow(count, "batch long, places binary, n binary")
+    batches = packed.where("a IS NOT NULL").select("batch", "a", "b")
+    return _together(shared.unionByName(batches, allowMissingColumns=True), "batch").mapInArrow(enough, "class long").distinct()
 
 
 def _packed_keys(batches: Iterator[pa.RecordBatch], n: int, percent: int, bits: int) -> Iterator[pa.RecordBatch]:
@@ -231,45 +248,71 @@ def _packed_keys(batches: Iterator[pa.RecordBatch], n: int, percent: int, bits:
     for key, place, classes, _ in _batches(batches, n, lambda codes, bounds: part_keys(codes, bounds, percent)):
         if not len(key):
             continue
-        # A key that repeats here links to its first class at once, and travels once.
-        start = np.ones(len(key), bool)
-        start[1:] = key[1:] != key[:-1]
-        hub = place[np.flatnonzero(start)[np.cumsum(start) - 1]]
-        links = np.unique(np.stack([place[~start], hub[~start]]), axis=1)
         number = _number(classes)
-        rows = _packed(key[start], place[start], number, bits)
+        rows = _packed(key, place, number, bits)
         rows.append({"bucket": number % (1 << bits), "batch": number, "a": classes})
-        rows.append({"bucket": number % (1 << bits), "a": classes[links[0]], "b": classes[links[1]]})
         yield pa.RecordBatch.from_pylist(rows, _PACKED_ARROW)
 
 
+def _pairs(member: np.ndarray, start: np.ndarray, count: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of members that share keys, some at a time, and how many keys they share.
+
+    The members of a key stand together, ``count`` from ``start``.  If they are too many
+    to be paired, each is linked to their first as if by two keys."""
+    many = count > MOST_PAIRED
+    first = np.repeat(member[start[many]], count[many])
+    rest = member[np.repeat(start[many] - np.append(0, np.cumsum(count[many]))[:-1], count[many]) + np.arange(len(first))]
+    links = np.unique(np.minimum(first, rest) << 32 | np.maximum(first, rest))
+    yield links, np.full(len(links), 2)
+    found, size = [], 0
+    for k in range(2, MOST_PAIRED + 1):
+        these = start[count == k]
+        i, j = np.triu_indices(k, 1)
+        step = max(1, _PAIRS // len(i))
+        for at in range(0, len(these), step):
+            of = member[these[at:at + step, None] + np.arange(k)]
+            a, b = of[:, i].ravel(), of[:, j].ravel()
+            found.append(np.minimum(a, b) << 32 | np.maximum(a, b))
+            size += len(a)
+            if size >= _PAIRS:
+                yield np.unique(np.concatenate(found), return_counts=True)
+                found, size = [], 0
+    if found:
+        yield np.unique(np.concatenate(found), return_counts=True)
+
+
 def _shared_keys(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between the classes of batches whose keys meet in a bucket."""
-    for parts in _buckets(rows):
+    """Pairs of classes whose keys meet in a bucket, and how many of them do."""
+    for parts in _grouped(rows, "bucket", "batch", "keys", "places"):
         key, batch, place = _unpacked(parts)
         order = np.argsort(key, kind="stable")
-        again = np.flatnonzero(np.diff(key[order]) == 0) + 1
-        start = np.ones(len(key), bool)
-        start[again] = False
-        hub = order[np.flatnonzero(start)[np.cumsum(start)[again] - 1]]
-        again = order[again]
-        found = np.unique(np.stack([batch[again], place[again], batch[hub], place[hub]]), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["batch", "place", "other", "spot"])
+        start = np.flatnonzero(np.append(True, np.diff(key[order]) != 0))
+        count = np.diff(np.append(start, len(key)))
+        batches, at = np.unique(batch, return_inverse=True)
+        # In the order of batch and place, which is the same in all buckets.
+        members, member = np.unique(at << 16 | place, return_inverse=True)
+        for pair, n in _pairs(member[order], start, count):
+            a, b = members[pair >> 32], members[pair & 0xFFFFFFFF]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (
+                batches[a >> 16], a & 0xFFFF, batches[b >> 16], b & 0xFFFF, n)], ["batch", "place", "other", "spot", "n"])
 
 
 def _candidates(docs: DataFrame, n: int, percent: int, grams: int) -> DataFrame:
-    """Links ``a``, ``b`` between classes that share a part; ``grams`` is the number of n-grams in all sets."""
+    """Links ``a``, ``b`` between classes that share two parts; ``grams`` is the number of n-grams in all sets.
+
+    Long texts have single parts in common by chance or by a passage, which would join
+    most of a large corpus to one group."""
     bits = max(1, (grams // BUCKET).bit_length())
     packed = stored(docs.select("text").mapInArrow(lambda rows: _packed_keys(rows, n, percent, bits), _PACKED), "ngram-keys")
-    found = _by_bucket(packed.where("keys IS NOT NULL")).mapInArrow(
-        _shared_keys, "batch long, place long, other long, spot long")
-    classes = packed.where("a IS NOT NULL AND b IS NULL").dropDuplicates(["batch"]) \
+    ends = ["batch", "place", "other", "spot"]
+    found = (_together(packed.where("keys IS NOT NULL"), "bucket")
+             .mapInArrow(_shared_keys, "batch long, place long, other long, spot long, n long")
+             .groupBy(*ends).agg(F.sum("n").alias("n")).where("n > 1").select(*ends))
+    classes = packed.where("a IS NOT NULL").dropDuplicates(["batch"]) \
         .select("batch", F.posexplode("a").alias("place", "class"))
-    across = (found.join(classes.withColumnRenamed("class", "a"), ["batch", "place"])
-              .join(classes.select(F.col("batch").alias("other"), F.col("place").alias("spot"), F.col("class").alias("b")),
-                    ["other", "spot"]).select("a", "b"))
-    within = packed.where("b IS NOT NULL").select(F.explode(F.arrays_zip("a", "b")).alias("link")).select("link.a", "link.b")
-    return across.union(within).where("a != b")
+    return (found.join(classes.withColumnRenamed("class", "a"), ["batch", "place"])
+            .join(classes.select(F.col("batch").alias("other"), F.col("place").alias("spot"), F.col("class").alias("b")),
+                  ["other", "spot"]).select("a", "b").where("a != b"))
 
 
 def _products(rows: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -339,9 +382,10 @@ def join_ngrams(docs: DataFrame, n: int = 4, percent: int = 85, key: str = "doc_
     # One text of each class that may have a partner is enough.
     # It is known by its key and hash, as keys may be null or repeat.
     possible = stored(_possible(texts, n, percent, grams), "ngram-possible")
-    chosen = of_docs.where("n_shingles > 0").groupBy("class").agg(F.min(F.struct(F.col(key).alias("key"), "_hash")).alias("_of"))
+    chosen = of_docs.where("n_shingles > 0").groupBy("class").agg(F.min(F.struct(F.col(key).alias("key"), "_hash", "n_shingles")).alias("_of"))
     chosen = stored(chosen.join(possible, "class").select("_of.*").distinct(), "ngram-chosen")
-    count = chosen.count()
+    count, grams = chosen.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    chosen = chosen.drop("n_shingles")
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("text"), F.xxhash64(text).alias("_own"))
     left = rows.join(F.broadcast(chosen) if count <= MOST_SENT else chosen,
                      (F.col("_own") == F.col("_hash")) & F.col("_key").eqNullSafe(F.col("key"))).select("text")
