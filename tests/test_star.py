@@ -96,3 +96,16 @@ def test_refresh_keeps_ids_and_can_be_repeated(spark, tmp_path):
     again = SJ.load_star(spark, SJ.denormalize_items(spark, base), SJ.read_export(spark, base, "category_names"),
                          f"{out}/again", f"{out}/current")
     assert again.exceptAll(fact).isEmpty() and fact.exceptAll(again).isEmpty()
+
+
+def test_fact_and_rejects_look_up_ids_once(spark):
+    times = ", ".join(f"timestamp_ntz'2018-01-0{i + 1}' AS {c}" for i, (_, c) in enumerate(SJ.TIME_DIMENSIONS))
+    items = spark.sql(f"""SELECT order_id, 1 AS order_item_id, 2.5D AS price, 1D AS freight_value, category AS product_category_name,
+        'a' AS customer_city, 'SP' AS customer_state, 'b' AS seller_city, 'RJ' AS seller_state, {times}
+        FROM VALUES ('o1', 'toys'), ('o2', 'unheard_of') AS t(order_id, category)""")
+    lookup = spark.sql("SELECT 'toys' AS product_category_name, 'toys' AS product_category_name_english")
+    parts = SJ.time_dimensions(items), SJ.geography_dimensions(items), SJ.category_dimension(lookup)
+    fact, rejects = SJ.fact_and_rejects(items, *parts)
+    assert [r["order_id"] for r in fact.collect()] == [r["order_id"] for r in SJ.fact_lines(items, *parts).collect()] == ["o1"]
+    assert [(r["order_id"], r["unresolved"]) for r in rejects.collect()] == [("o2", ["id_category"])]
+    assert not any("Join" in df._jdf.queryExecution().toString() for df in (fact, rejects))
