@@ -3,8 +3,8 @@
 Documents with equal sets form a class, which is compared once.  Overlaps come from
 products of document by n-gram matrices, block by block.  What has to share a block
 follows from an exact bound: two sets as alike as asked differ in few n-grams, so if
-all n-grams are dealt over more parts than that, some parts are the same in both.
-Classes with two equal parts are candidates; the products then decide.
+all n-grams are dealt over more than half as many parts, some parts differ in one n-gram at
+most.  Classes with such a part are candidates; the products then decide.
 """
 
 from __future__ import annotations
@@ -28,10 +28,10 @@ BLOCK = 1000
 BATCH = 2000
 #: N-grams whose keys meet in a bucket, about.
 BUCKET = 2_000_000
-#: Classes that share a key are counted pair by pair up to so many; more are all linked to one.
-MOST_PAIRED = 64
-#: Pairs that a task counts at a time, about.
-_PAIRS = 2_000_000
+#: Keys are dealt over ``1 << LEAST_BITS`` buckets at least, so that small inputs use many tasks too.
+LEAST_BITS = 4
+#: Pieces of a part.  More of them make keys of more n-grams, and more keys.
+PIECES = 4
 #: Up to so many class ids are sent to every task; beyond, the tables are shuffled.
 MOST_SENT = 2_000_000
 _COLUMNS = 4096
@@ -77,37 +77,40 @@ def part_keys(codes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.n
     """Keys of the parts of each set, and the sets they are from.
 
     Two sets of up to ``s`` n-grams that are alike enough differ in at most ``d`` of
-    them.  They are dealt over ``d + 1 + spare`` parts, so ``spare + 1`` parts or more
-    are equal.  A set leaves out its smallest parts, but fewer than ``spare``, so that two
-    sets alike enough have two keys or more in common.
+    them.  They are dealt over ``d // 2 + 1 + spare`` parts, so more than ``spare`` parts
+    differ in one n-gram or none.  Each part has ``PIECES`` pieces and a key for all but one
+    of them, whichever that is, so such a part has a key in common.  A set leaves out its
+    keys of fewest n-grams, but of ``spare`` parts only; one common key or more remains.
     """
     sizes = np.diff(bounds)
     tops = size_levels(percent, 1 << int(max(sizes.max(initial=1), 1)).bit_length())
     own = np.searchsorted(tops, sizes)
     text = np.repeat(np.arange(len(sizes)), sizes)
     keys, sets = [], []
-    for level in (own, own + 1):
-        top = tops[np.minimum(level, len(tops) - 1)] if level is own else \
-            (tops[own] + 1) * 100 // percent
+    for top in (tops[own], (tops[own] + 1) * 100 // percent):
         differ = (100 - percent) * 2 * top // (100 + percent)
-        spare = 3 + (differ + 1) * 15 // 100
-        parts = np.where((differ > 0) & (sizes > 0), differ + 1 + spare, 0)
+        spare = 1 + differ // 16
+        parts = np.where((differ > 0) & (sizes > 0), differ // 2 + 1 + spare, 0)
         base = np.append(0, np.cumsum(parts))
         used = parts[text] > 0
         code, of = codes[used], text[used]
-        part = base[of] + ((code >> np.uint64(32)) * parts[of].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        count = np.bincount(part, minlength=base[-1])
+        pieces = (parts[of] * PIECES).astype(np.uint64)
+        piece = base[of] * PIECES + ((code >> np.uint64(32)) * pieces >> np.uint64(32)).astype(np.int64)
+        count = np.bincount(piece, minlength=base[-1] * PIECES)
         sums = np.append(np.uint64(0), np.cumsum(mix(code)))
-        edge = np.append(0, np.cumsum(count))
-        total = np.diff(sums[edge])
+        total = np.diff(sums[np.append(0, np.cumsum(count))]).reshape(-1, PIECES)
+        count = count.reshape(-1, PIECES)
+        total, count = total.sum(axis=1, keepdims=True) - total, count.sum(axis=1, keepdims=True) - count
         whose = np.repeat(np.arange(len(sizes)), parts)
-        number = np.arange(base[-1]) - base[whose]
-        few = [np.bincount(whose, count < k, len(sizes)) < spare for k in (2, 1)]
-        least = np.where(few[0], 2, np.where(few[1], 1, 0))
-        kept = count >= least[whose]
-        key = mix(total + mix(number.astype(np.uint64) + (top[whose].astype(np.uint64) << np.uint64(24))))
+        number = (np.arange(base[-1]) - base[whose])[:, None] * PIECES + np.arange(PIECES)
+        key = mix(total + mix(number.astype(np.uint64) + (top[whose, None].astype(np.uint64) << np.uint64(32))))
+        # Both sets have their common keys in this order, so the one that leaves out more decides.
+        rank = np.minimum(count, 255).astype(np.uint64) << np.uint64(56) | key >> np.uint64(8)
+        lowest = rank.min(axis=1, initial=np.iinfo(np.uint64).max)
+        lowest = lowest[np.lexsort((lowest, whose))]
+        kept = rank >= lowest[base[whose] + spare[whose]][:, None]
         keys.append(key[kept])
-        sets.append(whose[kept])
+        sets.append(np.broadcast_to(whose[:, None], kept.shape)[kept])
     return np.concatenate(keys), np.concatenate(sets)
 
 
@@ -254,60 +257,42 @@ def _packed_keys(batches: Iterator[pa.RecordBatch], n: int, percent: int, bits:
         yield pa.RecordBatch.from_pylist(rows, _PACKED_ARROW)
 
 
-def _pairs(member: np.ndarray, start: np.ndarray, count: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of members that share keys, some at a time, and how many keys they share.
-
-    The members of a key stand together, ``count`` from ``start``.  If they are too many
-    to be paired, each is linked to their first as if by two keys."""
-    many = count > MOST_PAIRED
-    first = np.repeat(member[start[many]], count[many])
-    rest = member[np.repeat(start[many] - np.append(0, np.cumsum(count[many]))[:-1], count[many]) + np.arange(len(first))]
-    links = np.unique(np.minimum(first, rest) << 32 | np.maximum(first, rest))
-    yield links, np.full(len(links), 2)
-    found, size = [], 0
-    for k in range(2, MOST_PAIRED + 1):
-        these = start[count == k]
-        i, j = np.triu_indices(k, 1)
-        step = max(1, _PAIRS // len(i))
-        for at in range(0, len(these), step):
-            of = member[these[at:at + step, None] + np.arange(k)]
-            a, b = of[:, i].ravel(), of[:, j].ravel()
-            found.append(np.minimum(a, b) << 32 | np.maximum(a, b))
-            size += len(a)
-            if size >= _PAIRS:
-                yield np.unique(np.concatenate(found), return_counts=True)
-                found, size = [], 0
-    if found:
-        yield np.unique(np.concatenate(found), return_counts=True)
-
-
-def _shared_keys(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of classes whose keys meet in a bucket, and how many of them do."""
+def _lowest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` members, the lowest that links ``a``, ``b`` connect it with."""
+    label = np.arange(n)
+    while True:
+        one, other = label[a], label[b]
+        apart = one != other
+        if not apart.any():
+            return label
+        a, b = a[apart], b[apart]
+        np.minimum.at(label, np.maximum(one, other)[apart], np.minimum(one, other)[apart])
+        while (label[label] != label).any():
+            label = label[label]
+
+
+def _sharing(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between classes whose keys meet in a bucket: one for each class but the first of those connected."""
     for parts in _grouped(rows, "bucket", "batch", "keys", "places"):
         key, batch, place = _unpacked(parts)
         order = np.argsort(key, kind="stable")
-        start = np.flatnonzero(np.append(True, np.diff(key[order]) != 0))
-        count = np.diff(np.append(start, len(key)))
+        same = np.diff(key[order]) == 0
         batches, at = np.unique(batch, return_inverse=True)
         # In the order of batch and place, which is the same in all buckets.
         members, member = np.unique(at << 16 | place, return_inverse=True)
-        for pair, n in _pairs(member[order], start, count):
-            a, b = members[pair >> 32], members[pair & 0xFFFFFFFF]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (
-                batches[a >> 16], a & 0xFFFF, batches[b >> 16], b & 0xFFFF, n)], ["batch", "place", "other", "spot", "n"])
+        low = _lowest_linked(member[order[:-1][same]], member[order[1:][same]], len(members))
+        linked = low != np.arange(len(members))
+        a, b = members[low[linked]], members[linked]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (batches[a >> 16], a & 0xFFFF, batches[b >> 16], b & 0xFFFF)],
+                                         ["batch", "place", "other", "spot"])
 
 
 def _candidates(docs: DataFrame, n: int, percent: int, grams: int) -> DataFrame:
-    """Links ``a``, ``b`` between classes that share two parts; ``grams`` is the number of n-grams in all sets.
-
-    Long texts have single parts in common by chance or by a passage, which would join
-    most of a large corpus to one group."""
-    bits = max(1, (grams // BUCKET).bit_length())
+    """Links ``a``, ``b`` that connect all classes with a key in common; ``grams`` is the number of n-grams in all sets."""
+    bits = max(LEAST_BITS, (grams // BUCKET).bit_length())
     packed = stored(docs.select("text").mapInArrow(lambda rows: _packed_keys(rows, n, percent, bits), _PACKED), "ngram-keys")
-    ends = ["batch", "place", "other", "spot"]
     found = (_together(packed.where("keys IS NOT NULL"), "bucket")
-             .mapInArrow(_shared_keys, "batch long, place long, other long, spot long, n long")
-             .groupBy(*ends).agg(F.sum("n").alias("n")).where("n > 1").select(*ends))
+             .mapInArrow(_sharing, "batch long, place long, other long, spot long").distinct())
     classes = packed.where("a IS NOT NULL").dropDuplicates(["batch"]) \
         .select("batch", F.posexplode("a").alias("place", "class"))
     return (found.join(classes.withColumnRenamed("class", "a"), ["batch", "place"])
