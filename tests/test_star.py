@@ -109,3 +109,20 @@ def test_fact_and_rejects_look_up_ids_once(spark):
     assert [r["order_id"] for r in fact.collect()] == [r["order_id"] for r in SJ.fact_lines(items, *parts).collect()] == ["o1"]
     assert [(r["order_id"], r["unresolved"]) for r in rejects.collect()] == [("o2", ["id_category"])]
     assert not any("Join" in df._jdf.queryExecution().toString() for df in (fact, rejects))
+
+
+def test_time_ids_travel_without_the_items(spark):
+    times = ", ".join(f"timestamp_ntz'2018-01-0{i + 1}' AS {c}" for i, (_, c) in enumerate(SJ.TIME_DIMENSIONS))
+    items = spark.sql(f"SELECT id AS __row, repeat('a', 50) AS product_category_name, {times} FROM range(3)")
+    found = SJ._time_ids(items, SJ.time_dimensions(items))
+    assert {tuple(r) for r in found.collect()} == {(i, *[SJ.TIME_BASE] * 5) for i in range(3)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 2 and "repeat" not in plan  # one by date, one to the offsets of the ids
+
+
+def test_ids_are_dense_over_many_partitions(spark):
+    rows = spark.range(500).selectExpr("id % 3 AS part", "nullif(id, 7) AS value").repartition(7)
+    got = ST.dense_ids(rows, ["value"], ["part"], 10).collect()
+    for part in range(3):
+        own = sorted((r for r in got if r["part"] == part), key=lambda r: (r["value"] is not None, r["value"] or 0))
+        assert [r["id"] for r in own] == list(range(10, 10 + len(own)))
