@@ -144,3 +144,18 @@ def test_removed_lines_are_logged_with_their_values(spark, tmp_path, scale):
     # What stayed and what was removed are together the lines as they came.
     assert log.count() > 0
     assert got.exceptAll(lines.select(as_json)).isEmpty() and lines.select(as_json).exceptAll(got).isEmpty()
+
+
+def test_few_removed_keys_do_not_shuffle_the_table(spark):
+    from ledgerlens.operators import cascade as K
+
+    rows = spark.range(5_000_000).withColumn("parent", F.col("id") % 1_000_000)
+    removed = rows.where("id IN (3, 5)")
+    kept, gone = K.split_by_keys(rows, "parent", removed, "parent")
+    parents = spark.range(2_000_000).union(spark.createDataFrame([(None,)], "id long"))
+    with_child, without = K.split_childless(parents, "id", spark.range(1, 1_999_999), "id")
+    for df in (kept, gone, with_child, without):
+        assert "SortMergeJoin" not in df._jdf.queryExecution().toString()
+    assert (kept.count(), gone.count()) == (4_999_990, 10)
+    assert with_child.count() == 1_999_998
+    assert {r["id"] for r in without.collect()} == {0, 1_999_999, None}
