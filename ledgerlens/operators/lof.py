@@ -4,11 +4,12 @@ without an all-pairs join.
 Rows are reduced to distinct points with multiplicities (repeated rows sit at
 distance 0 from each other).  The points are cut into tiles of about equal
 size: slabs along x, each cut along y.  A first search within a point's own
-tile bounds its k-distance from above; a second one asks only those other tiles
-that the disc of that radius touches.  A tile answers with no more than a
-point's k nearest rows (ties included), so the answers grow with the points and
-not with their pairs.  The neighbour pairs kept (distance <= k-distance) give the
-reach distances, the local reachability densities and the factor.
+tile bounds its k-distance from above; later ones also ask those other tiles that the
+disc of that radius touches.  A tile answers each point with one row: first the distances
+of its k nearest rows there, which give the k-distance, then the sum of their reach
+distances, which gives the local reachability density, then the sum of their densities,
+which gives the factor.  Tiles find the neighbours anew each time, so that no pairs of
+neighbours are stored or sent: there are k of them, ties not counted, for each point.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.star import dense_ids
@@ -26,7 +27,6 @@ from ledgerlens.session import cut_lineage
 EPS = 1e-10
 TILE_POINTS = 1024
 BLOCK_POINTS = 1024
-PAIR_SCHEMA = "pid long, qid long, qw long, dist double"
 
 
 def _tiles(points: DataFrame, distinct: int, tile_points: int) -> DataFrame:
@@ -41,52 +41,53 @@ def _tiles(points: DataFrame, distinct: int, tile_points: int) -> DataFrame:
         (F.col("slab") * cuts + F.floor(F.col("place").cast("long") * cuts / in_slab)).alias("tile")))
 
 
-def _nearest_in_tile(k: int):
-    def search(points: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        """For each asked point the tile's points up to its k-th nearest row, none beyond ``within``."""
-        found = [pd.DataFrame({"pid": [], "qid": [], "qw": [], "dist": []})]
-        ids, w = points["pid"].to_numpy(), points["w"].to_numpy()
-        x, y = points["x"].to_numpy(), points["y"].to_numpy()
+def _nearest(k: int):
+    def answer(points: pd.DataFrame, dist: np.ndarray, rows: np.ndarray) -> dict:
+        """Distances of the k nearest rows in ascending order."""
         few = min(k + 1, len(points))
-        for start in range(0, len(asked) if few else 0, BLOCK_POINTS):
-            block = asked.iloc[start:start + BLOCK_POINTS]
-            dist = np.sqrt((block["asked_x"].to_numpy()[:, None] - x) ** 2 + (block["asked_y"].to_numpy()[:, None] - y) ** 2)
-            # A row is no neighbour of itself, but its copies are.
-            weight = w - (block["asked_pid"].to_numpy()[:, None] == ids)
-            first = np.argpartition(dist, few - 1, axis=1)[:, :few]
-            first = np.take_along_axis(first, np.argsort(np.take_along_axis(dist, first, 1), axis=1), 1)
-            rows = np.take_along_axis(weight, first, 1).cumsum(axis=1)
-            kth = np.take_along_axis(dist, first, 1)[np.arange(len(block)), (rows >= k).argmax(axis=1)]
-            limit = np.minimum(np.where(rows[:, -1] >= k, kth, np.inf), block["asked_within"].to_numpy())
-            i, j = np.nonzero((dist <= limit[:, None]) & (weight > 0))
-            found.append(pd.DataFrame({"pid": block["asked_pid"].to_numpy()[i], "qid": ids[j],
-                                       "qw": weight[i, j], "dist": dist[i, j]}))
-        return pd.concat(found).astype({"pid": "int64", "qid": "int64", "qw": "int64", "dist": "float64"})
+        first = np.argpartition(dist, few - 1, axis=1)[:, :few]
+        first = np.take_along_axis(first, np.argsort(np.take_along_axis(dist, first, 1), axis=1), 1)
+        near, copies = np.take_along_axis(dist, first, 1), np.minimum(np.take_along_axis(rows, first, 1), k)
+        return {"nearest": [np.repeat(d, n)[:k] for d, n in zip(near, copies)]}
+
+    return answer
 
-    return search
 
+def _answers(tiles: DataFrame, others: DataFrame | None, answer, schema: str) -> DataFrame:
+    """Each point of ``tiles`` asks its own tile, and those that ``others`` (pid, tile) names;
+    one row for each point and tile asked.
 
-def _answers(tiles: DataFrame, asked: DataFrame, k: int) -> DataFrame:
-    """What each tile answers to the points (pid, x, y, within, tile) that ask it."""
-    asked = asked.select(*[F.col(c).alias(f"asked_{c}") for c in ("pid", "x", "y", "within", "tile")])
-    return (tiles.groupBy("tile").cogroup(asked.groupBy("asked_tile"))
-            .applyInPandas(_nearest_in_tile(k), PAIR_SCHEMA))
+    ``answer`` gets the tile's points, their distances to the asked ones and how many rows
+    each of them is, 0 beyond ``kdist``."""
+    asked = tiles.select("pid", "x", "y", "kdist", "tile")
+    if others is not None:
+        asked = asked.unionByName(asked.drop("tile").join(others, "pid"))
+    asked = asked.select(*[F.col(c).alias(f"asked_{c}") for c in asked.columns])
+    columns = [field.split()[0] for field in schema.split(", ")]
 
+    def search(points: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame(columns=["pid", *columns])]
+        x, y, w, ids = (points[c].to_numpy() for c in ("x", "y", "w", "pid"))
+        for start in range(0, len(asked), BLOCK_POINTS):
+            block = asked.iloc[start:start + BLOCK_POINTS]
+            dist = np.sqrt((block["asked_x"].to_numpy()[:, None] - x) ** 2 + (block["asked_y"].to_numpy()[:, None] - y) ** 2)
+            # A row is no neighbour of itself, but its copies are.
+            rows = w - (block["asked_pid"].to_numpy()[:, None] == ids)
+            rows = np.where(dist <= block["asked_kdist"].to_numpy()[:, None], rows, 0)
+            found.append(pd.DataFrame({"pid": block["asked_pid"].to_numpy(), **answer(points, dist, rows)}))
+        return pd.concat(found[1:] or found)
 
-def _with_k_distance(pairs: DataFrame, k: int) -> DataFrame:
-    """Pairs within the k-distance of their point, ties included, and that distance."""
-    rows = F.sum("qw").over(Window.partitionBy("pid").orderBy("dist").rangeBetween(Window.unboundedPreceding, 0))
-    kdist = F.min(F.when(F.col("rows") >= k, F.col("dist"))).over(Window.partitionBy("pid"))
-    return pairs.withColumn("rows", rows).withColumn("kdist", kdist).where("dist <= kdist").drop("rows")
+    return (tiles.drop("slab").groupBy("tile").cogroup(asked.groupBy("asked_tile"))
+            .applyInPandas(search, f"pid long, {schema}"))
 
 
-def _other_tiles(tiles: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Points of ``bounds`` (pid, within) with every other tile that their disc touches."""
+def _other_tiles(tiles: DataFrame) -> DataFrame:
+    """Points (pid) with every other tile that their disc of radius ``kdist`` touches."""
     boxes = tiles.groupBy("slab", "tile").agg(F.min("x").alias("x0"), F.max("x").alias("x1"),
                                               F.min("y").alias("y0"), F.max("y").alias("y1"))
-    asked = tiles.join(bounds, "pid").select("pid", "x", "y", "within", F.col("tile").alias("home"))
+    asked = tiles.select("pid", "x", "y", "kdist", F.col("tile").alias("home"))
     # Rounding must not lose a tile that a disc only just touches.
-    reach = F.col("within") + 1e-9 * (1 + F.abs("x") + F.abs("y"))
+    reach = F.col("kdist") + 1e-9 * (1 + F.abs("x") + F.abs("y"))
     reached = asked.groupBy("home").agg(
         F.min(F.col("x") - reach).alias("rx0"), F.max(F.col("x") + reach).alias("rx1"),
         F.min(F.col("y") - reach).alias("ry0"), F.max(F.col("y") + reach).alias("ry1"))
@@ -97,36 +98,38 @@ def _other_tiles(tiles: DataFrame, bounds: DataFrame) -> DataFrame:
                .select("home", "tile", "x0", "x1", "y0", "y1"))
     dx = F.greatest(F.col("x0") - F.col("x"), F.col("x") - F.col("x1"), F.lit(0.0))
     dy = F.greatest(F.col("y0") - F.col("y"), F.col("y") - F.col("y1"), F.lit(0.0))
-    return (asked.join(touched, "home").where(F.sqrt(dx * dx + dy * dy) <= reach)
-            .select("pid", "x", "y", "within", "tile"))
+    return asked.join(touched, "home").where(F.sqrt(dx * dx + dy * dy) <= reach).select("pid", "tile")
 
 
-def neighbour_pairs(points: DataFrame, distinct: int, k: int, tile_points: int = TILE_POINTS
-                    ) -> tuple[DataFrame, DataFrame]:
-    """(tiled points, their neighbour pairs with ``dist`` and ``kdist``) for distinct
-    points (x, y, w); ``k`` is below the sum of ``w``."""
-    tiles = _tiles(points, distinct, max(tile_points, 2 * (k + 1)))
-    own = cut_lineage(_with_k_distance(
-        _answers(tiles, tiles.select("pid", "x", "y", F.lit(math.inf).alias("within"), "tile"), k), k))
-    bounds = own.groupBy("pid").agg(F.first("kdist").alias("within"))
-    others = _answers(tiles, _other_tiles(tiles, bounds), k)
-    return tiles, cut_lineage(_with_k_distance(own.drop("kdist").unionByName(others), k))
+def _with_k_distance(tiles: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """(tiled points with ``kdist``, the other tiles that hold neighbours of theirs)."""
+    nearest = "nearest array<double>"
+    own = _answers(tiles.withColumn("kdist", F.lit(math.inf)), None, _nearest(k), nearest)
+    bound = F.coalesce(F.try_element_at("nearest", F.lit(k)), F.lit(math.inf))
+    bounded = cut_lineage(tiles.join(own.select("pid", bound.alias("kdist")), "pid"))
+    others = cut_lineage(_other_tiles(bounded))
+    found = _answers(bounded, others, _nearest(k), nearest).groupBy("pid").agg(
+        F.array_sort(F.flatten(F.collect_list("nearest")))[k - 1].alias("kdist"))
+    return cut_lineage(tiles.join(found, "pid")), others
 
 
 def lof_scores(points: DataFrame, x: str, y: str, k: int = 20, tile_points: int = TILE_POINTS) -> DataFrame:
     """``points`` has one row per input row; returns distinct (x, y) with ``lof``."""
+    points = points.where(~F.isnan(F.col(x) + F.col(y)))  # nothing is near to a point without a value
     pts = cut_lineage(points.groupBy(F.col(x).alias("x"), F.col(y).alias("y")).agg(F.count(F.lit(1)).alias("w")))
     size = pts.agg(F.count(F.lit(1)).alias("distinct"), F.sum("w").alias("rows")).first()
     kk = min(k, (size["rows"] or 0) - 1)
     if kk <= 0:
         return pts.select(F.col("x").alias(x), F.col("y").alias(y), F.lit(1.0).alias("lof"))
-    tiles, pairs = neighbour_pairs(pts, size["distinct"], kk, tile_points)
-    kdist = pairs.groupBy("pid").agg(F.first("kdist").alias("qk"))
-    reach = pairs.join(kdist.withColumnRenamed("pid", "qid"), "qid").select(
-        "pid", "qid", "qw", F.greatest("qk", "dist").alias("reach"))
-    lrd = reach.groupBy("pid").agg((F.sum(F.col("qw") * F.col("reach")) / F.sum("qw")).alias("mr")).select(
-        "pid", (1.0 / (F.lit(EPS) + F.col("mr"))).alias("lrd"))
-    lof = (reach.join(lrd.select(F.col("pid").alias("qid"), F.col("lrd").alias("qlrd")), "qid")
-           .groupBy("pid").agg((F.sum(F.col("qw") * F.col("qlrd")) / F.sum("qw")).alias("ml"))
-           .join(lrd, "pid").select("pid", (F.col("ml") / F.col("lrd")).alias("lof")))
-    return tiles.join(lof, "pid").select(F.col("x").alias(x), F.col("y").alias(y), "lof")
+    # ``kk`` is below the number of rows, and a tile holds more points than that.
+    tiles, others = _with_k_distance(_tiles(pts, size["distinct"], max(tile_points, 2 * (kk + 1))), kk)
+    reach = _answers(tiles, others, lambda points, dist, rows: {
+        "neighbours": rows.sum(axis=1), "total": (rows * np.maximum(dist, points["kdist"].to_numpy())).sum(axis=1)},
+        "neighbours long, total double").groupBy("pid").agg(
+        F.sum("neighbours").alias("neighbours"), (F.sum("total") / F.sum("neighbours")).alias("mr"))
+    dense = cut_lineage(tiles.join(reach, "pid").withColumn("lrd", 1.0 / (F.lit(EPS) + F.col("mr"))).drop("mr"))
+    around = _answers(dense, others, lambda points, dist, rows: {
+        "total": (rows * points["lrd"].to_numpy()).sum(axis=1)},
+        "total double").groupBy("pid").agg(F.sum("total").alias("total"))
+    return dense.join(around, "pid").select(
+        F.col("x").alias(x), F.col("y").alias(y), (F.col("total") / F.col("neighbours") / F.col("lrd")).alias("lof"))

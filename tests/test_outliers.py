@@ -118,6 +118,19 @@ def test_lof_matches_brute_force_with_repeats(spark):
         assert math.isclose(tiled[tuple(p)], want_few, rel_tol=1e-9)
 
 
+def test_lof_stores_points_and_not_their_neighbours(spark):
+    from pathlib import Path
+
+    from ledgerlens.operators.lof import lof_scores
+    from ledgerlens.session import checkpoint_root
+    folder = Path(checkpoint_root(spark).removeprefix("file:")) / "ledgerlens"
+    before = set(folder.glob("cut-*"))
+    points = spark.range(900).selectExpr("(id * 7919 % 1009) / 10 AS x", "(id * 104729 % 997) / 10 AS y")
+    assert lof_scores(points, "x", "y", 20, tile_points=100).count() == 900
+    stored = [spark.read.parquet(str(path)).count() for path in set(folder.glob("cut-*")) - before]
+    assert stored and max(stored) <= 3 * 900
+
+
 def test_lof_job_flags_top_five_percent(spark):
     rows = OJ.outliers_lof(spark, data_dir("odd")).collect()
     share = sum(r.flagged for r in rows) / len(rows)
