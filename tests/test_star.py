@@ -126,3 +126,18 @@ def test_ids_are_dense_over_many_partitions(spark):
     for part in range(3):
         own = sorted((r for r in got if r["part"] == part), key=lambda r: (r["value"] is not None, r["value"] or 0))
         assert [r["id"] for r in own] == list(range(10, 10 + len(own)))
+
+
+def test_times_are_sent_once_to_be_numbered(spark):
+    times = ", ".join(f"timestamp_ntz'2018-01-01' + make_dt_interval(id % 40) AS {c}" for _, c in SJ.TIME_DIMENSIONS)
+    items = spark.sql(f"SELECT id AS __row, {times} FROM range(0, 100, 1, 4)")
+    stored = []
+    write = ST.cut_lineage
+    ST.cut_lineage = lambda df: stored.append(df) or write(df)
+    try:
+        numbered = SJ.time_dimensions(items)
+    finally:
+        ST.cut_lineage = write
+    assert sorted(r["id"] for r in numbered.where("dimension = 'carrier'").collect()) == [*range(SJ.TIME_BASE, SJ.TIME_BASE + 40)]
+    assert stored[0]._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert "partial_max" not in SJ._time_ids(items, numbered)._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_COL")[1]
